@@ -238,3 +238,68 @@ def approx_gap_median(spark: SparkSession, folder: str) -> DataFrame:
     txn = _prepared(spark, folder)
     clock = P.run_clock(txn)
     return run(G.account_legs(P.as_of(txn, clock.t)), clock.span_seconds)
+
+
+def transfer_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the raw ledger failing each data-quality check."""
+    from moneytrail.operators.reports import transfer_quality_report as run
+
+    return run(transfers(spark, folder))
+
+
+def input_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row profile of the inputs at the default cutoff."""
+    from moneytrail.operators.reports import input_profile as run
+
+    raw = transfers(spark, folder)
+    al = alerts(spark, folder)
+    t = P.run_clock(raw).t
+    choice = L.select_label_alerts(al, t, DEFAULT_CONFIG.label_horizon_days)
+    labelled = choice.alerts.filter("acct IS NOT NULL").select("acct").distinct()
+    return run(raw, al, t, labelled, choice.mode)
+
+
+def label_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, feature count, positives and alert rate of the three feature tables."""
+    from moneytrail.operators.reports import label_summary_rows
+
+    raw = transfers(spark, folder)
+    al = alerts(spark, folder)
+    currencies = P.currency_vocabulary(raw)
+    basic = jobs.basic_account_features(raw, al)
+    daily = jobs.daily_account_history(raw, al, currencies)
+    full = jobs.full_account_profile_run(raw, al)
+    return label_summary_rows(
+        [
+            ("basic", basic, jobs.feature_count(basic, len(currencies))),
+            ("daily", daily, jobs.feature_count(daily, len(currencies))),
+            ("full", full.table, jobs.feature_count(full.table, len(full.currencies))),
+        ]
+    )
+
+
+def currency_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per currency, the summed running totals of the daily history, largest first."""
+    from moneytrail.operators.reports import currency_usage as run
+
+    raw = transfers(spark, folder)
+    currencies = P.currency_vocabulary(raw)
+    return run(jobs.daily_account_history(raw, alerts(spark, folder), currencies), currencies)
+
+
+def ingest_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the ledger with quarantine into a new run folder; the prepared good rows."""
+    from moneytrail.plans.ingest import ingest_transfers as run
+    from moneytrail.sources.workspace import new_run_folder
+
+    out = new_run_folder(spark, "ingest_transfers")
+    return run(spark, table_path(folder, "transfers"), f"{out}/prepared", f"{out}/quarantine")
+
+
+def ingest_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the alert list with quarantine into a new run folder; the distinct alerts."""
+    from moneytrail.plans.ingest import ingest_alerts as run
+    from moneytrail.sources.workspace import new_run_folder
+
+    out = new_run_folder(spark, "ingest_alerts")
+    return run(spark, table_path(folder, "alerts"), f"{out}/alerts", f"{out}/quarantine")

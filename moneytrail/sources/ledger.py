@@ -41,7 +41,7 @@ class MissingColumnError(ValueError):
     """The input lacks a column the job needs."""
 
 
-def _load(spark: SparkSession, path: str, fmt: str | None) -> DataFrame:
+def load_any(spark: SparkSession, path: str, fmt: str | None) -> DataFrame:
     fmt = fmt or ("csv" if path.rstrip("/").lower().endswith(".csv") else "parquet")
     if fmt == "csv":
         # Everything as text first; the typed cast below happens by name.
@@ -69,17 +69,17 @@ def select_by_name(
 
 def read_transfers(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """The raw ledger, one row per posted transfer, typed by column name."""
-    return select_by_name(_load(spark, path, fmt), TRANSFER_COLUMNS, REQUIRED_TRANSFER_COLUMNS)
+    return select_by_name(load_any(spark, path, fmt), TRANSFER_COLUMNS, REQUIRED_TRANSFER_COLUMNS)
 
 
 def read_alerts(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """The alert list: one row per alert raised on an account."""
-    return select_by_name(_load(spark, path, fmt), ALERT_COLUMNS)
+    return select_by_name(load_any(spark, path, fmt), ALERT_COLUMNS)
 
 
 def read_accounts(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """A list of accounts, e.g. those to be scored."""
-    return select_by_name(_load(spark, path, fmt), ACCOUNT_COLUMNS)
+    return select_by_name(load_any(spark, path, fmt), ACCOUNT_COLUMNS)
 
 
 def table_path(folder: str, name: str) -> str:
