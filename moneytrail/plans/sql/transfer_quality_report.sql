@@ -20,7 +20,9 @@ WITH checks AS (
 ),
 repeats AS (
   SELECT coalesce(sum(n - 1), 0) AS repeated_row
-  FROM (SELECT count(*) AS n FROM transfers GROUP BY ALL)
+  FROM (SELECT count(*) AS n FROM transfers
+        GROUP BY from_acct, from_acct_type, to_acct, to_acct_type, is_self_txn, txn_amt, txn_date,
+                 txn_time, currency_type, channel_type)
 )
 SELECT c."check", CAST(c.failing_rows AS BIGINT) AS failing_rows, CAST(k.total_rows AS BIGINT) AS total_rows
 FROM checks k, repeats r,
