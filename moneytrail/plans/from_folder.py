@@ -303,3 +303,10 @@ def ingest_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
     out = new_run_folder(spark, "ingest_alerts")
     return run(spark, table_path(folder, "alerts"), f"{out}/alerts", f"{out}/quarantine")
+
+
+def alert_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert probability of every listed account from a model trained on the full profile."""
+    from moneytrail.plans.model import alert_risk_scores
+
+    return alert_risk_scores(transfers(spark, folder), alerts(spark, folder), accounts_to_score(spark, folder))
