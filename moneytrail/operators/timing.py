@@ -88,7 +88,8 @@ def day_edges(seconds: DataFrame) -> DataFrame:
 
 def gap_profile(legs: DataFrame, span_seconds: int, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per account: gap statistics by side and overall, bursts, median gap, forwarding
-    pairs and pass-through days, with the reference fallbacks applied.
+    pairs and pass-through days; an account with a single leg on a side gets the span
+    ``span_seconds`` as its mean and minimum gap.
 
     Gap means and sample deviations combine the positive gaps (one per distinct second)
     with the zero gaps of same-second legs by the exact pairwise merge of moments, so no
@@ -176,9 +177,13 @@ def gap_profile(legs: DataFrame, span_seconds: int, config: FeatureConfig = DEFA
         F.sum("pairs").alias("fast_forward_count"),
         F.sum("wait_seconds").alias("wait_seconds"),
         F.sum("pass_through").alias("pt_days"),
-        F.percentile(F.col("m_value"), F.lit(0.5), F.col("m_freq")).alias("median_any"),
     ]
-    per_acct = rows.groupBy("acct").agg(*aggs)
+    # The exact median needs an object-holding aggregate; kept apart so the moments
+    # above stay in the code-generated hash aggregate.
+    medians = rows.groupBy("acct").agg(
+        F.percentile(F.col("m_value"), F.lit(0.5), F.col("m_freq")).alias("median_any")
+    )
+    per_acct = rows.groupBy("acct").agg(*aggs).join(medians, "acct", "left")
 
     span = F.lit(float(span_seconds))
     cols = [F.col("acct")]
