@@ -1,12 +1,14 @@
 """Per-account feature operators, as of a cutoff day T.
 
-The account table is assembled from three branches over the legs, each reduced to
+The account table is assembled from four branches over the legs, each reduced to
 one row per account and joined on ``acct`` (so the joins are between account-grain
 tables, never between raw rows):
 
 * **direct** — one conditional aggregate over legs (counts, sums, moments, recency,
-  currencies, night, weekend, hour histogram); map-side combined, so a hub account
-  costs no more than any other key.
+  night, weekend) of fixed width; map-side combined, so a hub account costs no more
+  than any other key.
+* **categorical** — legs reduced to (acct, side, hour, currency, recent) counts:
+  per-currency counts and hour-of-day entropy without one column per category.
 * **peer** — legs reduced to ``(acct, side, peer)`` first: degrees, recent distinct
   peers and Gini concentration.
 * **timing** — the second-grain gap and forwarding profile of :mod:`.timing`.
@@ -21,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moneytrail.config import DEFAULT_CONFIG, FeatureConfig
@@ -33,23 +35,17 @@ from moneytrail.operators.timing import gap_profile
 c = F.col
 
 
-def _hour_entropy(counts: Sequence[Column], eps: float) -> Column:
-    total = S.row_total(counts).cast("double")
-    arr = F.filter(F.array(*[x.cast("double") for x in counts]), lambda x: x > 0)
-    h = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc - (x / total) * F.log2(x / total + F.lit(eps)))
-    return F.when(total > 0, h)
+def direct_aggregates(legs: DataFrame, t: int, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One conditional aggregate of legs by account (legs already cut at T).
 
-
-def direct_aggregates(
-    legs: DataFrame, t: int, currencies: Sequence[str], config: FeatureConfig = DEFAULT_CONFIG
-) -> DataFrame:
-    """One conditional aggregate of legs by account (legs already cut at T)."""
+    Its width is fixed (no per-currency or per-hour columns), which keeps it inside
+    whole-stage code generation whatever the number of currencies.
+    """
     out = c("is_out")
     inn = ~c("is_out")
     amt = c("txn_amt_twd")
     day = c("txn_date")
     hour = c("txn_hour")
-    cur = c("currency_type")
     w7 = day > F.lit(t - config.short_window_days)
     w30 = day > F.lit(t - config.long_window_days)
     self_send = out & (c("is_self_txn_enc") == 1)
@@ -88,21 +84,57 @@ def direct_aggregates(
         total(inn & w30).alias("total_received_twd_last_30d"),
         F.count_if(S.weekday(day).isin(*config.weekend_residues)).alias("weekend_txn_count"),
     ]
-    for i, code in enumerate(currencies):
-        hit = cur == F.lit(code)
-        aggs += [
-            F.count_if(out & hit).alias(f"_sent_cur_{i}"),
-            F.count_if(inn & hit).alias(f"_recv_cur_{i}"),
-            F.count_if(w7 & hit).alias(f"_last7_cur_{i}"),
-        ]
-    for h in range(24):
-        aggs += [
-            F.count_if(out & (hour == h)).alias(f"_out_hour_{h}"),
-            F.count_if(inn & (hour == h)).alias(f"_in_hour_{h}"),
-        ]
     return legs.groupBy("acct").agg(*aggs)
 
 
+def categorical_profile(
+    legs: DataFrame, t: int, currencies: Sequence[str], config: FeatureConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Per account: per-currency counts (sent, received, last 7 days) as arrays in the
+    order of ``currencies``, and the hour-of-day entropy of each side.
+
+    Legs are first reduced to (account, side, hour, currency, recent) counts, a bounded
+    category space per account; everything after works on those few rows, so the
+    account aggregate does not widen with the number of currencies.
+    """
+    recent = c("txn_date") > F.lit(t - config.short_window_days)
+    cells = legs.groupBy(
+        "acct", "is_out", "txn_hour", "currency_type", recent.alias("recent")
+    ).agg(F.count("*").alias("n"))
+
+    hours = cells.groupBy("acct", "is_out", "txn_hour").agg(F.sum("n").alias("n"))
+    side_total = F.sum("n").over(Window.partitionBy("acct", "is_out"))
+    p = c("n") / side_total
+    entropy = hours.select("acct", "is_out", (-p * F.log2(p + F.lit(config.entropy_epsilon))).alias("h")).groupBy(
+        "acct"
+    ).agg(
+        F.sum(F.when(c("is_out"), c("h"))).alias("hour_entropy_sent_raw"),
+        F.sum(F.when(~c("is_out"), c("h"))).alias("hour_entropy_received_raw"),
+    )
+
+    listed = F.array(*[F.lit(code) for code in currencies]) if currencies else F.array().cast("array<string>")
+    per_code = (
+        cells.filter(c("currency_type").isNotNull() & c("currency_type").isin(*currencies) if currencies else F.lit(False))
+        .groupBy("acct", "currency_type")
+        .agg(
+            F.sum(F.when(c("is_out"), c("n")).otherwise(F.lit(0))).alias("s"),
+            F.sum(F.when(~c("is_out"), c("n")).otherwise(F.lit(0))).alias("r"),
+            F.sum(F.when(c("recent"), c("n")).otherwise(F.lit(0))).alias("l7"),
+        )
+        .groupBy("acct")
+        # At most one entry per listed currency per account.
+        .agg(F.map_from_entries(F.collect_list(F.struct("currency_type", F.struct("s", "r", "l7")))).alias("m"))
+    )
+
+    def counts(field: str) -> Column:
+        return F.transform(listed, lambda code: F.coalesce(F.element_at(c("m"), code)[field], F.lit(0)).cast("long"))
+
+    codes = per_code.select(
+        "acct", counts("s").alias("_sent_cur"), counts("r").alias("_recv_cur"), counts("l7").alias("_last7_cur")
+    )
+    return entropy.join(codes, "acct", "left")
+
+
 def account_branches(
     txn: DataFrame,
     clock: RunClock,
@@ -110,10 +142,13 @@ def account_branches(
     config: FeatureConfig = DEFAULT_CONFIG,
     peers: bool = True,
     timing: bool = True,
+    categorical: bool = True,
 ) -> DataFrame:
-    """Direct branch joined with the requested peer and timing branches, by account."""
+    """Direct branch joined with the requested categorical, peer and timing branches."""
     legs = account_legs(as_of(txn, clock.t), extra=("is_self_txn_enc",))
-    base = direct_aggregates(legs, clock.t, currencies, config)
+    base = direct_aggregates(legs, clock.t, config)
+    if categorical:
+        base = base.join(categorical_profile(legs, clock.t, currencies, config), "acct", "left")
     if peers:
         base = base.join(peer_features(legs, clock.t - config.short_window_days), "acct", "left")
     if timing:
@@ -216,31 +251,50 @@ def recency_30d(clock, currencies, config) -> list[Column]:
     ]
 
 
-def _currency_totals(currencies) -> tuple[list[Column], list[Column], list[Column], list[Column]]:
-    sent = [c(f"_sent_cur_{i}") for i in range(len(currencies))]
-    recv = [c(f"_recv_cur_{i}") for i in range(len(currencies))]
-    total = [s + r for s, r in zip(sent, recv)]
-    last7 = [c(f"_last7_cur_{i}") for i in range(len(currencies))]
+def _zeros(currencies) -> Column:
+    return F.array_repeat(F.lit(0).cast("long"), len(currencies))
+
+
+def _currency_arrays(currencies) -> tuple[Column, Column, Column, Column]:
+    sent = F.coalesce(c("_sent_cur"), _zeros(currencies))
+    recv = F.coalesce(c("_recv_cur"), _zeros(currencies))
+    total = F.zip_with(sent, recv, lambda a, b: a + b)
+    last7 = F.coalesce(c("_last7_cur"), _zeros(currencies))
     return sent, recv, total, last7
 
 
+def _as_map(currencies, values: Column) -> Column:
+    if not currencies:
+        return F.create_map().cast("map<string,bigint>")
+    return F.map_from_arrays(F.array(*[F.lit(code) for code in currencies]), values)
+
+
+def _positives(values: Column) -> Column:
+    return F.size(F.filter(values, lambda x: x > 0)).cast("long")
+
+
+def _array_sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0).cast("long"), lambda acc, x: acc + x)
+
+
 def _currency_diversity(currencies) -> Column:
-    return S.positives(_currency_totals(currencies)[2])
+    return _positives(_currency_arrays(currencies)[2])
 
 
 def _currency_diversity_7d(currencies) -> Column:
-    return S.positives(_currency_totals(currencies)[3])
+    return _positives(_currency_arrays(currencies)[3])
 
 
 def currency_profile(clock, currencies, config) -> list[Column]:
-    sent, recv, total, last7 = _currency_totals(currencies)
+    sent, recv, total, last7 = _currency_arrays(currencies)
+    largest = F.coalesce(F.array_max(total), F.lit(0))
     return [
-        S.code_map(currencies, sent).alias("sent_currency_total"),
-        S.code_map(currencies, recv).alias("received_currency_total"),
-        S.code_map(currencies, total).alias("total_currency_total"),
+        _as_map(currencies, sent).alias("sent_currency_total"),
+        _as_map(currencies, recv).alias("received_currency_total"),
+        _as_map(currencies, total).alias("total_currency_total"),
         _currency_diversity(currencies).alias("currency_diversity"),
-        _r(S.row_max(total), S.row_total(total), config).alias("dominant_currency_ratio"),
-        S.code_map(currencies, last7).alias("total_currency_last_7d"),
+        _r(largest, _array_sum(total), config).alias("dominant_currency_ratio"),
+        _as_map(currencies, last7).alias("total_currency_last_7d"),
         _currency_diversity_7d(currencies).alias("currency_diversity_last_7d"),
     ]
 
@@ -307,8 +361,8 @@ def weekend(clock, currencies, config) -> list[Column]:
 
 
 def hour_entropy(clock, currencies, config) -> list[Column]:
-    sent = _hour_entropy([c(f"_out_hour_{h}") for h in range(24)], config.entropy_epsilon)
-    recv = _hour_entropy([c(f"_in_hour_{h}") for h in range(24)], config.entropy_epsilon)
+    sent = c("hour_entropy_sent_raw")
+    recv = c("hour_entropy_received_raw")
     return [
         sent.alias("hour_entropy_sent"),
         recv.alias("hour_entropy_received"),
@@ -334,30 +388,31 @@ def sender_interactions(clock, currencies, config) -> list[Column]:
     ]
 
 
-# Feature groups of the full account profile, in column order, with the branches each needs.
-PROFILE_GROUPS: list[tuple[str, FeatureGroup, bool, bool]] = [
-    ("account_flow_totals", flow_totals, False, False),
-    ("account_amount_stats", amount_stats, False, False),
-    ("account_degrees", degrees, True, False),
-    ("self_transfer_features", self_transfers, False, False),
-    ("night_activity", night, False, False),
-    ("directional_velocity", velocity, False, True),
-    ("pass_through_count", pass_through, False, True),
-    ("round_amount_features", round_amounts, False, False),
-    ("recency_7d", recency_7d, True, False),
-    ("recency_30d", recency_30d, False, False),
-    ("currency_profile", currency_profile, False, False),
-    ("basic_interactions", basic_interactions, True, True),
-    ("burst_features", bursts, False, True),
-    ("flow_asymmetry", flow_asymmetry, False, False),
-    ("fast_forwarding", fast_forwarding, False, True),
-    ("counterparty_concentration", concentration, True, False),
-    ("weekend_activity", weekend, False, False),
-    ("hour_entropy", hour_entropy, False, False),
-    ("recency_momentum", recency_momentum, True, False),
-    ("sender_interactions", sender_interactions, True, True),
+# Feature groups of the full account profile, in column order, with the branches each
+# needs beyond the direct aggregate.
+PROFILE_GROUPS: list[tuple[str, FeatureGroup, frozenset[str]]] = [
+    ("account_flow_totals", flow_totals, frozenset()),
+    ("account_amount_stats", amount_stats, frozenset()),
+    ("account_degrees", degrees, frozenset({"peers"})),
+    ("self_transfer_features", self_transfers, frozenset()),
+    ("night_activity", night, frozenset()),
+    ("directional_velocity", velocity, frozenset({"timing"})),
+    ("pass_through_count", pass_through, frozenset({"timing"})),
+    ("round_amount_features", round_amounts, frozenset()),
+    ("recency_7d", recency_7d, frozenset({"peers"})),
+    ("recency_30d", recency_30d, frozenset()),
+    ("currency_profile", currency_profile, frozenset({"categorical"})),
+    ("basic_interactions", basic_interactions, frozenset({"peers", "timing", "categorical"})),
+    ("burst_features", bursts, frozenset({"timing"})),
+    ("flow_asymmetry", flow_asymmetry, frozenset()),
+    ("fast_forwarding", fast_forwarding, frozenset({"timing"})),
+    ("counterparty_concentration", concentration, frozenset({"peers"})),
+    ("weekend_activity", weekend, frozenset()),
+    ("hour_entropy", hour_entropy, frozenset({"categorical"})),
+    ("recency_momentum", recency_momentum, frozenset({"peers"})),
+    ("sender_interactions", sender_interactions, frozenset({"peers", "timing"})),
 ]
-GROUPS = {name: (fn, peers, timing) for name, fn, peers, timing in PROFILE_GROUPS}
+GROUPS = {name: (fn, needs) for name, fn, needs in PROFILE_GROUPS}
 
 
 def finish(df: DataFrame, keep: Sequence[str] = ("acct", "txn_date")) -> DataFrame:
@@ -374,11 +429,18 @@ def account_features(
 ) -> DataFrame:
     """Account table with the columns of the named feature groups, zero-filled."""
     chosen = [GROUPS[g] for g in groups]
-    peers = any(p for _, p, _ in chosen)
-    timing = any(t for _, _, t in chosen)
-    base = account_branches(txn, clock, currencies, config, peers=peers, timing=timing)
+    needs = frozenset().union(*[n for _, n in chosen])
+    base = account_branches(
+        txn,
+        clock,
+        currencies,
+        config,
+        peers="peers" in needs,
+        timing="timing" in needs,
+        categorical="categorical" in needs,
+    )
     cols: list[Column] = [c("acct")]
-    for fn, _, _ in chosen:
+    for fn, _ in chosen:
         cols += fn(clock, currencies, config)
     return finish(base.select(*cols))
 

@@ -85,3 +85,28 @@ def test_label_accounts_ignore_case_variants(spark, odd):
     alerts = pd.read_parquet(f"{odd}/alerts.parquet")
     exact = set(alerts["acct"])
     assert set(labels.loc[labels.is_alert == 1, "acct"]) == exact & set(labels["acct"])
+
+
+def test_currency_profile_maps_match_counts(spark, odd):
+    got = Q.currency_profile(spark, odd).toPandas().set_index("acct")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW t AS SELECT * FROM read_parquet('{odd}/transfers.parquet')")
+    t = con.execute("SELECT max(txn_date) FROM t").fetchall()[0][0]
+    codes = [r[0] for r in con.execute("SELECT DISTINCT currency_type FROM t WHERE currency_type IS NOT NULL ORDER BY 1").fetchall()]
+    legs = con.execute(
+        """SELECT from_acct AS acct, 1 AS o, currency_type AS c, txn_date AS d FROM t WHERE from_acct IS NOT NULL
+           UNION ALL SELECT to_acct, 0, currency_type, txn_date FROM t WHERE to_acct IS NOT NULL"""
+    ).df()
+    for acct, g in legs.groupby("acct"):
+        row = got.loc[acct]
+        sent = dict(row["sent_currency_total"])
+        recv = dict(row["received_currency_total"])
+        last7 = dict(row["total_currency_last_7d"])
+        assert sorted(sent) == codes
+        for code in codes:
+            assert sent[code] == ((g.o == 1) & (g.c == code)).sum()
+            assert recv[code] == ((g.o == 0) & (g.c == code)).sum()
+            assert last7[code] == ((g.c == code) & (g.d > t - 7)).sum()
+        totals = [sent[k] + recv[k] for k in codes]
+        assert row["currency_diversity"] == sum(1 for x in totals if x > 0)
+        assert row["dominant_currency_ratio"] == pytest.approx(max(totals) / (sum(totals) + 1e-6), abs=1e-12)
