@@ -23,13 +23,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moneytrail.config import DEFAULT_CONFIG, FeatureConfig
 from moneytrail.functions import scalars as S
 from moneytrail.operators.legs import account_legs, pass_through_counts, peer_features, peer_links
 from moneytrail.operators.prepare import RunClock, as_of
+from moneytrail.operators.stats import weighted_entropy
 from moneytrail.operators.timing import gap_profile
 
 c = F.col
@@ -103,11 +104,8 @@ def categorical_profile(
     ).agg(F.count("*").alias("n"))
 
     hours = cells.groupBy("acct", "is_out", "txn_hour").agg(F.sum("n").alias("n"))
-    side_total = F.sum("n").over(Window.partitionBy("acct", "is_out"))
-    p = c("n") / side_total
-    entropy = hours.select("acct", "is_out", (-p * F.log2(p + F.lit(config.entropy_epsilon))).alias("h")).groupBy(
-        "acct"
-    ).agg(
+    by_side = weighted_entropy(hours, ["acct", "is_out"], "n", config.entropy_epsilon, "h")
+    entropy = by_side.groupBy("acct").agg(
         F.sum(F.when(c("is_out"), c("h"))).alias("hour_entropy_sent_raw"),
         F.sum(F.when(~c("is_out"), c("h"))).alias("hour_entropy_received_raw"),
     )

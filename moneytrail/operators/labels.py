@@ -37,6 +37,12 @@ class LabelChoice:
     mode: str
 
 
+def alerts_in_horizon(alerts: DataFrame, t: int, horizon: int = 31) -> DataFrame:
+    """Alerts raised in ``(T, T + horizon]``."""
+    day = F.col("event_date")
+    return alerts.filter((day > F.lit(int(t))) & (day <= F.lit(int(t) + horizon)))
+
+
 def select_label_alerts(alerts: DataFrame, t: int, horizon: int = 31) -> LabelChoice:
     """Alerts of ``(T, T + horizon]`` when any alert follows T; otherwise every alert.
 
@@ -44,10 +50,7 @@ def select_label_alerts(alerts: DataFrame, t: int, horizon: int = 31) -> LabelCh
     """
     later = alerts.filter(F.col("event_date") > F.lit(int(t))).limit(1).count() > 0
     if later:
-        kept = alerts.filter(
-            (F.col("event_date") > F.lit(int(t))) & (F.col("event_date") <= F.lit(int(t) + horizon))
-        )
-        return LabelChoice(kept, "future")
+        return LabelChoice(alerts_in_horizon(alerts, t, horizon), "future")
     return LabelChoice(alerts, "all")
 
 

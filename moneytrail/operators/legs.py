@@ -7,9 +7,11 @@ The expansion is a single ``inline`` over the scan: no union, no second read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moneytrail.operators.stats import grouped_gini
+
 LEG_COLUMNS = (
     "acct",
     "peer",
@@ -91,34 +93,9 @@ def peer_links(legs: DataFrame, recent_from_day: int | None = None) -> DataFrame
 
 
 def gini_by_side(links: DataFrame) -> DataFrame:
-    """Gini concentration of per-peer leg counts, per account and side.
-
-    With x ascending and ranks i = 1..n: ``2 * sum(i * x) / (n * sum(x)) - (n + 1) / n``.
-    Peers are first collapsed into (count value, how many peers have it), so a hub with
-    millions of peers contributes only as many rows as it has distinct count values; the
-    ranks of a block of equal counts are consecutive, so its ``sum(i)`` is closed-form.
-    """
-    blocks = links.groupBy("acct", "is_out", "n").agg(F.count("*").alias("m"))
-    w = Window.partitionBy("acct", "is_out").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("m").over(w), F.lit(0))
-    ranked = blocks.select(
-        "acct",
-        "is_out",
-        "n",
-        "m",
-        # Sum of ranks before + 1 .. before + m.
-        (F.col("m") * before + F.col("m") * (F.col("m") + 1) / 2).alias("rank_sum"),
-    )
-    per_side = ranked.groupBy("acct", "is_out").agg(
-        F.sum(F.col("n") * F.col("rank_sum")).alias("weighted"),
-        F.sum(F.col("n") * F.col("m")).alias("total"),
-        F.sum("m").alias("peers"),
-    )
-    n = F.col("peers").cast("double")
-    gini = F.when(
-        F.col("total") > 0, 2.0 * F.col("weighted") / (n * F.col("total")) - (n + 1.0) / n
-    ).otherwise(F.lit(0.0))
-    return per_side.select("acct", "is_out", gini.alias("gini"), "peers")
+    """Gini concentration of per-peer leg counts, per account and side (see
+    :func:`moneytrail.operators.stats.grouped_gini`)."""
+    return grouped_gini(links, ["acct", "is_out"], "n").withColumnRenamed("members", "peers")
 
 
 def peer_features(legs: DataFrame, recent_from_day: int) -> DataFrame:

@@ -63,6 +63,18 @@ def recent(txn: DataFrame, cutoff: int, days: int) -> DataFrame:
     )
 
 
+def flagged_transfers(txn: DataFrame, flag: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Prepared transfers that are self-flagged (``self``), round (``round``) or in one
+    given currency (``currency:<code>``)."""
+    if flag == "self":
+        return txn.filter(F.col("is_self_txn_enc") == 1)
+    if flag == "round":
+        return txn.filter(S.is_round("txn_amt_twd", config.round_unit))
+    if flag.startswith("currency:"):
+        return txn.filter(F.col("currency_type") == F.lit(flag.split(":", 1)[1]))
+    raise ValueError(f"unknown flag {flag!r}")
+
+
 def transaction_flags(raw: DataFrame, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
     """Night, round-amount, weekday and weekend flags of every transfer."""
     seconds, hour = S.time_parts("txn_time")
