@@ -87,6 +87,23 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def flatten_currency_maps(df: DataFrame, currencies: list[str] | tuple[str, ...]) -> DataFrame:
+    """Replace each per-currency map column by one column per code, for flat formats.
+
+    ``sent_currency_so_far`` becomes ``sent_currency_<code>_so_far`` for every code, in
+    the given order; missing entries are 0.
+    """
+    cols = []
+    for f in df.schema.fields:
+        if f.dataType.simpleString().startswith("map<") and "currency" in f.name:
+            for code in currencies:
+                name = f.name.replace("currency", f"currency_{code}", 1)
+                cols.append(F.coalesce(F.try_element_at(F.col(f.name), F.lit(code)), F.lit(0)).alias(name))
+        else:
+            cols.append(F.col(f.name))
+    return df.select(*cols)
+
+
 def write_table(
     df: DataFrame,
     path: str,

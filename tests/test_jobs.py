@@ -99,3 +99,24 @@ def test_risk_model_ranks_held_out_accounts(spark, sf001):
     neg = scored[scored.label == 0]["alert_probability"]
     auc = (pos.to_numpy()[:, None] > neg.to_numpy()[None, :]).mean()
     assert auc > 0.7
+
+
+def test_daily_job_reports_and_flat_csv(spark, sf001, scratch):
+    result = jobs.run_daily_job(
+        spark, table_path(sf001, "transfers"), table_path(sf001, "alerts"), f"{scratch}/daily_csv", fmt="csv"
+    )
+    header = spark.read.option("header", True).csv(f"{scratch}/daily_csv").columns
+    assert "total_currency_TWD_so_far" in header and "total_currency_so_far" not in header
+    summary = result.summary.first()
+    assert summary["output"] == "daily" and summary["rows"] == result.table.count()
+    usage = result.currency_usage.collect()
+    assert [r["usage"] for r in usage] == sorted((r["usage"] for r in usage), reverse=True)
+
+
+def test_profile_job_writes_flat_csv(spark, sf001, scratch):
+    run = jobs.run_profile_job(
+        spark, table_path(sf001, "transfers"), table_path(sf001, "alerts"), f"{scratch}/profile", fmt="csv"
+    )
+    header = spark.read.option("header", True).csv(f"{scratch}/profile").columns
+    assert header[0] == "acct" and header[-1] == "is_alert"
+    assert len(header) == 1 + 78 + 4 * len(run.currencies) + 1
