@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moneytrail.operators.stats import grouped_gini
+from moneytrail.operators.stats import gini_from_blocks, grouped_gini
 
 LEG_COLUMNS = (
     "acct",
@@ -103,16 +103,20 @@ def peer_features(legs: DataFrame, recent_from_day: int) -> DataFrame:
 
     ``in_degree``/``out_degree`` count distinct non-null peers; a self-loop counts the
     account itself on both sides. Accounts with no non-null peer on a side get null.
+    Everything comes from one pass over the (acct, side, peer) table: peers are folded
+    into blocks of equal leg counts, which carry the peer and recent-peer counts too.
     """
     links = peer_links(legs, recent_from_day)
-    side = links.groupBy("acct").agg(
-        F.sum(F.when(~F.col("is_out"), 1)).cast("long").alias("in_degree"),
-        F.sum(F.when(F.col("is_out"), 1)).cast("long").alias("out_degree"),
-        F.sum(F.when(F.col("is_out") & F.col("recent"), 1)).cast("long").alias("unique_recipients_last_7d"),
-        F.sum(F.when(~F.col("is_out") & F.col("recent"), 1)).cast("long").alias("unique_senders_last_7d"),
+    blocks = links.groupBy("acct", "is_out", F.col("n").alias("_x")).agg(
+        F.count("*").alias("_m"), F.count_if(F.col("recent")).alias("_recent")
     )
-    gini = gini_by_side(links).groupBy("acct").agg(
-        F.max(F.when(F.col("is_out"), F.col("gini"))).alias("recipient_concentration_gini"),
-        F.max(F.when(~F.col("is_out"), F.col("gini"))).alias("sender_concentration_gini"),
+    per_side = gini_from_blocks(blocks, ["acct", "is_out"])
+    out = F.col("is_out")
+    return per_side.groupBy("acct").agg(
+        F.sum(F.when(~out, F.col("members"))).cast("long").alias("in_degree"),
+        F.sum(F.when(out, F.col("members"))).cast("long").alias("out_degree"),
+        F.sum(F.when(out, F.col("recent_members"))).cast("long").alias("unique_recipients_last_7d"),
+        F.sum(F.when(~out, F.col("recent_members"))).cast("long").alias("unique_senders_last_7d"),
+        F.max(F.when(out, F.col("gini"))).alias("recipient_concentration_gini"),
+        F.max(F.when(~out, F.col("gini"))).alias("sender_concentration_gini"),
     )
-    return side.join(gini, "acct", "left")

@@ -24,17 +24,33 @@ def grouped_gini(df: DataFrame, keys: Sequence[str], value: str, name: str = "gi
     """
     keys = list(keys)
     blocks = df.groupBy(*keys, c(value).alias("_x")).agg(F.count("*").alias("_m"))
+    return gini_from_blocks(blocks, keys, name)
+
+
+def gini_from_blocks(blocks: DataFrame, keys: Sequence[str], name: str = "gini") -> DataFrame:
+    """Gini per group from blocks ``(keys, _x value, _m members[, _recent])``.
+
+    Returns the keys, the Gini, ``members`` and, when the blocks carry ``_recent``,
+    ``recent_members``.
+    """
+    keys = list(keys)
     w = Window.partitionBy(*keys).orderBy("_x").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("_m").over(w), F.lit(0))
-    ranked = blocks.select(*keys, "_x", "_m", (c("_m") * before + c("_m") * (c("_m") + 1) / 2).alias("_ranks"))
+    extra = ["_recent"] if "_recent" in blocks.columns else []
+    ranked = blocks.select(
+        *keys, "_x", "_m", *extra, (c("_m") * before + c("_m") * (c("_m") + 1) / 2).alias("_ranks")
+    )
     per_group = ranked.groupBy(*keys).agg(
         F.sum(c("_x") * c("_ranks")).alias("_weighted"),
         F.sum(c("_x") * c("_m")).alias("_total"),
         F.sum("_m").alias("_n"),
+        *([F.sum("_recent").alias("recent_members")] if extra else []),
     )
     n = c("_n").cast("double")
     gini = F.when(c("_total") > 0, 2.0 * c("_weighted") / (n * c("_total")) - (n + 1.0) / n).otherwise(F.lit(0.0))
-    return per_group.select(*keys, gini.alias(name), c("_n").alias("members"))
+    return per_group.select(
+        *keys, gini.alias(name), c("_n").alias("members"), *(["recent_members"] if extra else [])
+    )
 
 
 def grouped_entropy(

@@ -100,22 +100,26 @@ def gap_profile(legs: DataFrame, span_seconds: int, config: FeatureConfig = DEFA
     ts = F.col(TS)
     none_l = F.lit(None).cast("long")
 
-    # Positive gaps inside a day, one per distinct second.
+    # Positive gaps inside a day, one per distinct second, and the zero gaps of the legs
+    # sharing that second. Every consumer below references both counts, so the per-second
+    # aggregate keeps one shape and Spark reuses its shuffle instead of reading the
+    # ledger again for a column-pruned copy.
+    n_out, n_in = F.col("n_out"), F.col("n_in")
     inside = sec.select(
         "acct",
         (ts - F.col("prev_any")).alias("g_any"),
-        F.when(F.col("n_out") > 0, ts - F.col("prev_out")).alias("g_out"),
-        F.when(F.col("n_in") > 0, ts - F.col("prev_in")).alias("g_in"),
-        none_l.alias("z_any"),
-        none_l.alias("z_out"),
-        none_l.alias("z_in"),
+        F.when(n_out > 0, ts - F.col("prev_out")).alias("g_out"),
+        F.when(n_in > 0, ts - F.col("prev_in")).alias("g_in"),
+        (n_out + n_in - 1).alias("z_any"),
+        F.greatest(n_out - 1, F.lit(0)).alias("z_out"),
+        F.greatest(n_in - 1, F.lit(0)).alias("z_in"),
         none_l.alias("legs_out"),
         none_l.alias("legs_in"),
         none_l.alias("pairs"),
         none_l.alias("wait_seconds"),
         F.lit(None).cast("int").alias("pass_through"),
         (ts - F.col("prev_any")).alias("m_value"),
-        F.lit(1).cast("long").alias("m_freq"),
+        F.when(n_out + n_in > 0, F.lit(1)).cast("long").alias("m_freq"),
     )
     # Gaps across midnight and the day-level sums; a second row per day carries its zero gaps
     # for the median.
@@ -128,9 +132,9 @@ def gap_profile(legs: DataFrame, span_seconds: int, config: FeatureConfig = DEFA
                     (F.col("first_any") - F.col("prev_day_any")).alias("g_any"),
                     (F.col("first_out") - F.col("prev_day_out")).alias("g_out"),
                     (F.col("first_in") - F.col("prev_day_in")).alias("g_in"),
-                    z_any.alias("z_any"),
-                    (F.col("legs_out") - F.col("seconds_out")).alias("z_out"),
-                    (F.col("legs_in") - F.col("seconds_in")).alias("z_in"),
+                    none_l.alias("z_any"),
+                    none_l.alias("z_out"),
+                    none_l.alias("z_in"),
                     F.col("legs_out").alias("legs_out"),
                     F.col("legs_in").alias("legs_in"),
                     F.col("pairs").alias("pairs"),
