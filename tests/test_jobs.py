@@ -120,3 +120,20 @@ def test_profile_job_writes_flat_csv(spark, sf001, scratch):
     header = spark.read.option("header", True).csv(f"{scratch}/profile").columns
     assert header[0] == "acct" and header[-1] == "is_alert"
     assert len(header) == 1 + 78 + 4 * len(run.currencies) + 1
+
+
+def test_time_windows_are_split_by_day(spark, sf001):
+    # A hub account must not meet all its legs in one task: per-second windows are
+    # partitioned by (acct, txn_date); only the per-day table is windowed by account.
+    import re
+
+    df = Q.burst_features(spark, sf001)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    specs = re.findall(r"windowspecdefinition\(([^)]*?)(?: ASC| DESC)", plan)
+    assert specs
+    for spec in specs:
+        cols = [re.sub(r"#\d+L?", "", x).strip() for x in spec.split(",")]
+        assert cols[0] == "acct"
+        if "txn_timestamp" in cols:
+            assert "txn_date" in cols[:-1], spec
