@@ -24,10 +24,12 @@ def valid_time(col: Column) -> Column:
     return F.coalesce(col.rlike(TIME_PATTERN), F.lit(False))
 
 
-def valid_channel(col: Column) -> Column:
-    """``UNK`` or the text of an integer that fits in 32 bits."""
-    is_int = F.coalesce(col.rlike(INTEGER_TEXT) & col.try_cast("int").isNotNull(), F.lit(False))
-    return F.coalesce(col == "UNK", F.lit(False)) | is_int
+def valid_channel(col: Column, fits_int: bool = False) -> Column:
+    """``UNK`` or the text of an integer (that also fits in 32 bits with ``fits_int``)."""
+    is_int = col.rlike(INTEGER_TEXT)
+    if fits_int:
+        is_int = is_int & col.try_cast("int").isNotNull()
+    return F.coalesce(col == "UNK", F.lit(False)) | F.coalesce(is_int, F.lit(False))
 
 
 def input_profile(

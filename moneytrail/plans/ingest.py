@@ -47,7 +47,7 @@ def transfer_checks(raw: DataFrame) -> dict[str, Column]:
         "missing_txn_date": c("txn_date").try_cast("int").isNull(),
         "bad_txn_amt": amount.isNull() | (amount < 0) | F.isnan(amount) | (F.abs(amount) == float("inf")),
         "bad_txn_time": ~valid_time(c("txn_time").cast("string")),
-        "bad_channel_type": ~valid_channel(c("channel_type").cast("string")),
+        "bad_channel_type": ~valid_channel(c("channel_type").cast("string"), fits_int=True),
     }
 
 
