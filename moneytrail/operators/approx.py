@@ -33,31 +33,42 @@ def approx_counterparty_counts(legs: DataFrame, lg_k: int = HLL_LG_K) -> DataFra
     )
 
 
+GRID_STEPS = 200
+
+
 def approx_gap_median(legs: DataFrame, span_seconds: int, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
     """Median gap between an account's consecutive legs, from a quantile sketch.
 
-    Gap values are the positive gaps between distinct seconds plus one zero per leg that
-    shares its second with an earlier leg; an account with a single leg gets the span.
+    The gaps are the positive gaps between distinct seconds (one row each) plus ``Z``
+    zero gaps from legs sharing a second. Zeros are the smallest values, so they are
+    never materialised: with ``n`` gaps and target rank ``k = ceil(n / 2)``, the median
+    is 0 when ``k <= Z`` and otherwise the ``(k - Z)``-th positive gap, read from a
+    fixed grid of 201 quantiles of the positive gaps' sketch. The grid step (0.5 %) and
+    the sketch's rank error (1/accuracy) keep the rank within 1 % of ``n`` (at least 1).
+    An account with a single leg gets the span.
     """
     sec = within_day(second_grain(legs))
     days = day_edges(sec)
     ts = F.col(TS)
-    inside = sec.select("acct", (ts - F.col("prev_any")).alias("gap"), (F.col("n_out") + F.col("n_in") - 1).alias("zeros"))
+    inside = sec.select("acct", (ts - F.col("prev_any")).alias("gap"), F.lit(None).cast("long").alias("zeros"))
     crossing = days.select(
-        "acct", (F.col("first_any") - F.col("prev_day_any")).alias("gap"), F.lit(0).cast("long").alias("zeros")
-    )
-    rows = inside.unionByName(crossing)
-    values = rows.select(
         "acct",
-        F.explode(
-            F.concat(
-                F.when(F.col("gap").isNotNull(), F.array("gap")).otherwise(F.array().cast("array<bigint>")),
-                F.array_repeat(F.lit(0).cast("long"), F.col("zeros").cast("int")),
-            )
-        ).alias("gap"),
+        (F.col("first_any") - F.col("prev_day_any")).alias("gap"),
+        (F.col("legs_out") + F.col("legs_in") - F.col("seconds_any")).alias("zeros"),
+    )
+    grid = [i / GRID_STEPS for i in range(GRID_STEPS + 1)]
+    stats = inside.unionByName(crossing).groupBy("acct").agg(
+        F.count("gap").alias("positives"),
+        F.coalesce(F.sum("zeros"), F.lit(0)).alias("zeros"),
+        F.percentile_approx("gap", grid, accuracy).alias("q"),
     )
-    medians = values.groupBy("acct").agg(F.percentile_approx("gap", 0.5, accuracy).alias("m"))
-    accounts = legs.select("acct").distinct()
-    return accounts.join(medians, "acct", "left").select(
-        "acct", F.coalesce(F.col("m").cast("double"), F.lit(float(span_seconds))).alias("approx_median_gap")
+    n = F.col("positives") + F.col("zeros")
+    k = F.ceil(n / 2)
+    share = (k - F.col("zeros")) / F.col("positives")
+    index = F.round(share * GRID_STEPS).cast("int") + 1
+    median = (
+        F.when(n == 0, F.lit(float(span_seconds)))
+        .when(k <= F.col("zeros"), F.lit(0.0))
+        .otherwise(F.element_at("q", index).cast("double"))
     )
+    return stats.select("acct", median.alias("approx_median_gap"))

@@ -110,3 +110,36 @@ def test_currency_profile_maps_match_counts(spark, odd):
         totals = [sent[k] + recv[k] for k in codes]
         assert row["currency_diversity"] == sum(1 for x in totals if x > 0)
         assert row["dominant_currency_ratio"] == pytest.approx(max(totals) / (sum(totals) + 1e-6), abs=1e-12)
+
+
+@pytest.mark.parametrize("same_second, spread", [(500, 300), (10, 1000)])
+def test_approx_gap_median_with_piled_up_seconds(spark, same_second, spread):
+    # Made-up hub: many transfers in one second (scheduled) plus spread-out ones.
+    from pyspark.sql import functions as F
+
+    from moneytrail.operators import approx, legs as G, prepare as P
+    from moneytrail.sources.ledger import REQUIRED_TRANSFER_COLUMNS, TRANSFER_COLUMNS, select_by_name
+
+    piled = spark.range(same_second).select(F.lit(3).alias("d"), F.lit(0).alias("s"))
+    spread_rows = spark.range(spread).select(
+        (F.lit(3) + F.col("id") % 5).cast("int").alias("d"), ((F.col("id") * 7919) % 86400).cast("int").alias("s")
+    )
+    raw = piled.unionByName(spread_rows).select(
+        F.lit("H").alias("from_acct"),
+        F.concat(F.lit("P"), F.monotonically_increasing_id().cast("string")).alias("to_acct"),
+        F.lit("N").alias("is_self_txn"),
+        F.lit(1.0).alias("txn_amt"),
+        F.col("d").alias("txn_date"),
+        F.format_string("%02d:%02d:%02d", F.floor(F.col("s") / 3600).cast("int"), F.floor((F.col("s") % 3600) / 60).cast("int"), F.col("s") % 60).alias("txn_time"),
+        F.lit("TWD").alias("currency_type"),
+        F.lit("01").alias("channel_type"),
+    )
+    txn = P.prepare_transfers(select_by_name(raw, TRANSFER_COLUMNS, REQUIRED_TRANSFER_COLUMNS))
+    legs = G.account_legs(txn)
+    value = approx.approx_gap_median(legs, 1).filter("acct = 'H'").first()["approx_median_gap"]
+    ts = np.sort(np.array([r[0] for r in txn.select("txn_timestamp").collect()]))
+    gaps = np.sort(np.diff(ts))
+    n = len(gaps)
+    target, slack = math.ceil(n / 2), max(1, math.ceil(0.01 * n))
+    ranks = np.nonzero(gaps == value)[0] + 1
+    assert len(ranks) and np.min(np.abs(ranks - target)) <= slack
