@@ -231,44 +231,58 @@ def _merged_moments(s: str) -> tuple[Column, Column, Column]:
     return mean, std, mn
 
 
+LEG_CHUNK = 4096
+
+
 def event_gaps(legs: DataFrame) -> DataFrame:
     """One row per leg: seconds since the account's previous leg on its side and on any side.
 
     Among legs of one second the first gets the gap to the previous second and the rest
     get 0; the previous second is looked up within the day and, for a day's first
-    second, from the account's previous active day.
+    second, from the account's previous active day. Legs of one second are regenerated
+    from their count in chunks of at most ``LEG_CHUNK``, so a second holding millions of
+    scheduled transfers never becomes one huge array.
     """
     sec = within_day(second_grain(legs))
     days = day_edges(sec).select("acct", "txn_date", "prev_day_any", "prev_day_out", "prev_day_in")
     joined = sec.join(days, ["acct", "txn_date"], "inner")
     ts = F.col(TS)
     prev_any = F.coalesce(F.col("prev_any"), F.col("prev_day_any"))
-    prev_out = F.coalesce(F.col("prev_out"), F.col("prev_day_out"))
-    prev_in = F.coalesce(F.col("prev_in"), F.col("prev_day_in"))
-
-    def side(is_out: bool, count: str, prev_side: Column) -> Column:
-        # The first out-leg of a second takes the any-side gap; receipts take it only when
-        # the second has no send.
-        takes_any = F.lit(True) if is_out else (F.col("n_out") == 0)
-        return F.transform(
-            F.sequence(F.lit(1), F.col(count).cast("int")),
-            lambda i: F.struct(
-                F.lit(is_out).alias("is_out"),
-                F.when(i == 1, ts - prev_side).otherwise(F.lit(0)).alias("gap_same_side"),
-                F.when((i == 1) & takes_any, ts - prev_any).otherwise(F.lit(0)).alias("gap_any"),
-            ),
-        )
-
-    empty = F.array().cast("array<struct<is_out:boolean,gap_same_side:bigint,gap_any:bigint>>")
-    out_legs = F.when(F.col("n_out") > 0, side(True, "n_out", prev_out)).otherwise(empty)
-    in_legs = F.when(F.col("n_in") > 0, side(False, "n_in", prev_in)).otherwise(empty)
-    exploded = joined.select("acct", TS, F.inline(F.concat(out_legs, in_legs)))
-    return exploded.select(
+    sides = joined.select(
+        "acct",
+        TS,
+        F.inline(
+            F.array(
+                F.struct(
+                    F.lit(True).alias("is_out"),
+                    F.col("n_out").alias("n"),
+                    (ts - F.coalesce(F.col("prev_out"), F.col("prev_day_out"))).alias("first_same_side"),
+                    # The first send of a second carries the any-side gap.
+                    (ts - prev_any).alias("first_any"),
+                ),
+                F.struct(
+                    F.lit(False).alias("is_out"),
+                    F.col("n_in").alias("n"),
+                    (ts - F.coalesce(F.col("prev_in"), F.col("prev_day_in"))).alias("first_same_side"),
+                    # Receipts carry it only when the second has no send.
+                    F.when(F.col("n_out") == 0, ts - prev_any).otherwise(F.lit(0)).alias("first_any"),
+                ),
+            )
+        ),
+    ).filter(F.col("n") > 0)
+    chunks = sides.select(
+        "*", F.explode(F.sequence(F.lit(0), ((F.col("n") - 1) / LEG_CHUNK).cast("int"))).alias("chunk")
+    )
+    start = F.col("chunk") * LEG_CHUNK + 1
+    stop = F.least(F.col("n"), (F.col("chunk") + 1) * LEG_CHUNK).cast("int")
+    each = chunks.select("acct", "is_out", TS, "first_same_side", "first_any", F.explode(F.sequence(start.cast("int"), stop)).alias("i"))
+    first = F.col("i") == 1
+    return each.select(
         "acct",
         "is_out",
         TS,
-        F.col("gap_same_side").cast("long").alias("gap_same_side"),
-        F.col("gap_any").cast("long").alias("gap_any"),
+        F.when(first, F.col("first_same_side")).otherwise(F.lit(0)).cast("long").alias("gap_same_side"),
+        F.when(first, F.col("first_any")).otherwise(F.lit(0)).cast("long").alias("gap_any"),
     )
 
 

@@ -143,3 +143,26 @@ def test_approx_gap_median_with_piled_up_seconds(spark, same_second, spread):
     target, slack = math.ceil(n / 2), max(1, math.ceil(0.01 * n))
     ranks = np.nonzero(gaps == value)[0] + 1
     assert len(ranks) and np.min(np.abs(ranks - target)) <= slack
+
+
+def test_event_gaps_regenerate_large_seconds(spark):
+    # Made-up ledger: 5,000 scheduled transfers in one second, more than one chunk.
+    from pyspark.sql import functions as F
+
+    from moneytrail.operators import legs as G, prepare as P, timing as TM
+    from moneytrail.sources.ledger import REQUIRED_TRANSFER_COLUMNS, TRANSFER_COLUMNS, select_by_name
+
+    raw = spark.range(5000).select(
+        F.lit("H").alias("from_acct"),
+        F.concat(F.lit("P"), F.col("id").cast("string")).alias("to_acct"),
+        F.lit("N").alias("is_self_txn"),
+        F.lit(1.0).alias("txn_amt"),
+        F.lit(2).alias("txn_date"),
+        F.lit("00:00:00").alias("txn_time"),
+        F.lit("TWD").alias("currency_type"),
+        F.lit("01").alias("channel_type"),
+    )
+    legs = G.account_legs(P.prepare_transfers(select_by_name(raw, TRANSFER_COLUMNS, REQUIRED_TRANSFER_COLUMNS)))
+    hub = TM.event_gaps(legs).filter("acct = 'H'")
+    counts = hub.agg(F.count("*"), F.count("gap_same_side"), F.sum("gap_any"), F.count("gap_any")).first()
+    assert tuple(counts) == (5000, 4999, 0, 4999)
