@@ -310,3 +310,25 @@ def alert_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     from moneytrail.plans.model import alert_risk_scores
 
     return alert_risk_scores(transfers(spark, folder), alerts(spark, folder), accounts_to_score(spark, folder))
+
+
+def _midpoint_cutoff(raw: DataFrame) -> int:
+    clock = P.run_clock(P.prepare_transfers(raw))
+    return (clock.first_day + clock.t) // 2
+
+
+def full_account_profile_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The full profile as of the middle day of the ledger, labelled by the alerts of the
+    31 days after it: a back-test where features and labels never overlap."""
+    raw = transfers(spark, folder)
+    return jobs.full_account_profile(raw, alerts(spark, folder), cutoff=_midpoint_cutoff(raw))
+
+
+def alert_risk_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Forward-chaining check of the risk model: train as of 31 days before the last
+    ledger day, evaluate as of the last day against the following alerts."""
+    from moneytrail.plans.model import forward_evaluation
+
+    raw = transfers(spark, folder)
+    t = P.run_clock(P.prepare_transfers(raw)).t
+    return forward_evaluation(raw, alerts(spark, folder), t - DEFAULT_CONFIG.label_horizon_days, t)

@@ -102,3 +102,50 @@ def alert_risk_scores(
         data = data.checkpoint()
     model = train_risk_model(data)
     return score_accounts(model, data, accounts)
+
+
+def forward_evaluation(
+    raw: DataFrame,
+    alerts: DataFrame,
+    train_cutoff: int,
+    test_cutoff: int,
+    config: FeatureConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Train on the profile as of ``train_cutoff`` (labelled by the alerts of the next
+    31 days), score the profile as of ``test_cutoff`` and report the area under the ROC
+    curve against its own next-31-day alerts. Time moves forward only: the model never
+    sees the period it is judged on.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    train_run = full_account_profile_run(raw, alerts, train_cutoff, None, config)
+    test_run = full_account_profile_run(raw, alerts, test_cutoff, train_run.currencies, config)
+    train = model_frame(train_run.table, train_run.currencies)
+    test = model_frame(test_run.table, train_run.currencies)
+    if raw.sparkSession.sparkContext.getCheckpointDir():
+        train, test = train.checkpoint(), test.checkpoint()
+    model = train_risk_model(train)
+    scored = model.model.transform(test)
+    counts = test.agg(F.count("*").alias("n"), F.sum("label").alias("p")).first()
+    n, p = int(counts["n"]), int(counts["p"] or 0)
+    auc = (
+        BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
+        if 0 < p < n
+        else None
+    )
+    spark = raw.sparkSession
+    return spark.createDataFrame(
+        [
+            (
+                int(train_cutoff),
+                int(test_cutoff),
+                model.training_rows,
+                model.positives,
+                n,
+                p,
+                float(auc) if auc is not None else None,
+            )
+        ],
+        "train_cutoff int, test_cutoff int, train_rows bigint, train_positives bigint, "
+        "test_rows bigint, test_positives bigint, auc double",
+    )

@@ -166,3 +166,27 @@ def test_event_gaps_regenerate_large_seconds(spark):
     hub = TM.event_gaps(legs).filter("acct = 'H'")
     counts = hub.agg(F.count("*"), F.count("gap_same_side"), F.sum("gap_any"), F.count("gap_any")).first()
     assert tuple(counts) == (5000, 4999, 0, 4999)
+
+
+def test_backtest_profile_labels_only_future_alerts(spark, sf001):
+    got = Q.full_account_profile_backtest(spark, sf001).toPandas()
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW t AS SELECT * FROM read_parquet('{sf001}/transfers.parquet')")
+    con.execute(f"CREATE VIEW a AS SELECT * FROM read_parquet('{sf001}/alerts.parquet')")
+    mid = con.execute("SELECT (min(txn_date) + max(txn_date)) // 2 FROM t").fetchall()[0][0]
+    accounts = {r[0] for r in con.execute(
+        f"SELECT from_acct FROM t WHERE txn_date <= {mid} AND from_acct IS NOT NULL "
+        f"UNION SELECT to_acct FROM t WHERE txn_date <= {mid} AND to_acct IS NOT NULL").fetchall()}
+    later = con.execute(f"SELECT count(*) FROM a WHERE event_date > {mid}").fetchall()[0][0]
+    assert later > 0
+    alerted = {r[0] for r in con.execute(
+        f"SELECT DISTINCT acct FROM a WHERE event_date > {mid} AND event_date <= {mid} + 31").fetchall()}
+    assert set(got["acct"]) == accounts
+    assert set(got.loc[got.is_alert == 1, "acct"]) == accounts & alerted
+
+
+def test_forward_evaluation_reports_a_valid_auc(spark, sf001):
+    row = Q.alert_risk_model_evaluation(spark, sf001).first()
+    assert row["train_cutoff"] < row["test_cutoff"]
+    assert row["train_positives"] > 0
+    assert row["auc"] is None or 0.0 <= row["auc"] <= 1.0
