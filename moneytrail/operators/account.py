@@ -112,8 +112,9 @@ def categorical_profile(
 
     listed = F.array(*[F.lit(code) for code in currencies]) if currencies else F.array().cast("array<string>")
     # No filter on the codes here: a filter on a grouping key would be pushed beneath
-    # ``cells`` and force a second read of the ledger. Null codes are skipped by
-    # collect_list instead, and codes outside the list are never looked up.
+    # ``cells`` and force a second read of the ledger. Null and unlisted codes are
+    # skipped inside collect_list instead, so each account collects at most one entry
+    # per listed currency.
     per_code = (
         cells.groupBy("acct", "currency_type")
         .agg(
@@ -122,11 +123,13 @@ def categorical_profile(
             F.sum(F.when(c("recent"), c("n")).otherwise(F.lit(0))).alias("l7"),
         )
         .groupBy("acct")
-        # At most one entry per observed currency per account.
         .agg(
             F.map_from_entries(
                 F.collect_list(
-                    F.when(c("currency_type").isNotNull(), F.struct("currency_type", F.struct("s", "r", "l7")))
+                    F.when(
+                        c("currency_type").isin(*currencies) if currencies else F.lit(False),
+                        F.struct("currency_type", F.struct("s", "r", "l7")),
+                    )
                 )
             ).alias("m")
         )
