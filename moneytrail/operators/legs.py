@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moneytrail.operators.stats import gini_from_blocks, grouped_gini
+from moneytrail.operators.stats import gini_from_blocks
 
 LEG_COLUMNS = (
     "acct",
@@ -92,12 +92,6 @@ def peer_links(legs: DataFrame, recent_from_day: int | None = None) -> DataFrame
     return legs.filter(F.col("peer").isNotNull()).groupBy("acct", "is_out", "peer").agg(*aggs)
 
 
-def gini_by_side(links: DataFrame) -> DataFrame:
-    """Gini concentration of per-peer leg counts, per account and side (see
-    :func:`moneytrail.operators.stats.grouped_gini`)."""
-    return grouped_gini(links, ["acct", "is_out"], "n").withColumnRenamed("members", "peers")
-
-
 def peer_features(legs: DataFrame, recent_from_day: int) -> DataFrame:
     """Degrees, recent distinct peers and Gini concentration per account.
 

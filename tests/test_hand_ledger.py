@@ -284,3 +284,13 @@ def test_no_look_ahead(spark, hand):
     a = sorted(tuple(r) for r in early.select(*cols).collect())
     b = sorted(tuple(r) for r in full.select(*cols).collect())
     assert a == b
+
+
+def test_flagged_transfers(spark, hand):
+    raw, _ = hand
+    txn = P.prepare_transfers(raw)
+    assert P.flagged_transfers(txn, "self").count() == 1
+    assert P.flagged_transfers(txn, "round").count() == 3
+    assert P.flagged_transfers(txn, "currency:TWD").count() == 3
+    with pytest.raises(ValueError):
+        P.flagged_transfers(txn, "other")

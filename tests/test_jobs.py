@@ -7,6 +7,7 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
+from moneytrail.operators.prepare import PREPARED_COLUMNS
 from moneytrail.plans import from_folder as Q
 from moneytrail.plans import ingest, jobs
 from moneytrail.plans.model import model_frame, score_accounts, train_risk_model
@@ -56,10 +57,7 @@ def test_ingest_quarantines_bad_rows(spark, scratch):
     bad = spark.read.parquet(f"{scratch}/bad")
     assert good.count() == 2 and bad.count() == 7
     assert good.count() + bad.count() == len(rows)
-    assert list(good.columns) == [
-        "from_acct", "to_acct", "is_self_txn_enc", "txn_amt_twd", "txn_date", "txn_time_seconds",
-        "txn_hour", "currency_type", "channel_type", "txn_timestamp",
-    ]
+    assert tuple(good.columns) == PREPARED_COLUMNS
     with pytest.raises(MissingColumnError):
         spark.createDataFrame([("a",)], "from_acct string").write.mode("overwrite").parquet(f"{scratch}/thin")
         ingest.ingest_transfers(spark, f"{scratch}/thin", f"{scratch}/o2", f"{scratch}/b2")
