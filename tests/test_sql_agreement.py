@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from moneytrail.plans import from_folder
-from moneytrail.plans.sql_checks import oracle_queries
+from moneytrail.plans.sql_statements import oracle_queries
 from tests.frames import assert_same_rows
 
 TABLES = ("transfers", "alerts", "predict_accounts")
