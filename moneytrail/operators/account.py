@@ -152,8 +152,13 @@ def account_branches(
     peers: bool = True,
     timing: bool = True,
     categorical: bool = True,
+    days: bool = False,
 ) -> DataFrame:
-    """Direct branch joined with the requested categorical, peer and timing branches."""
+    """Direct branch joined with the requested categorical, peer and timing branches.
+
+    Pass-through days come with the timing branch; ``days`` alone adds them from one
+    (acct, day) aggregate instead, for tables that need no gaps.
+    """
     legs = account_legs(as_of(txn, clock.t), extra=("is_self_txn_enc",))
     base = direct_aggregates(legs, clock.t, config)
     if categorical:
@@ -162,6 +167,8 @@ def account_branches(
         base = base.join(peer_features(legs, clock.t - config.short_window_days), "acct", "left")
     if timing:
         base = base.join(gap_profile(legs, clock.span_seconds, config), "acct", "left")
+    elif days:
+        base = base.join(pass_through_counts(legs), "acct", "left")
     return base
 
 
@@ -406,12 +413,12 @@ PROFILE_GROUPS: list[tuple[str, FeatureGroup, frozenset[str]]] = [
     ("self_transfer_features", self_transfers, frozenset()),
     ("night_activity", night, frozenset()),
     ("directional_velocity", velocity, frozenset({"timing"})),
-    ("pass_through_count", pass_through, frozenset({"timing"})),
+    ("pass_through_count", pass_through, frozenset({"days"})),
     ("round_amount_features", round_amounts, frozenset()),
     ("recency_7d", recency_7d, frozenset({"peers"})),
     ("recency_30d", recency_30d, frozenset()),
     ("currency_profile", currency_profile, frozenset({"categorical"})),
-    ("basic_interactions", basic_interactions, frozenset({"peers", "timing", "categorical"})),
+    ("basic_interactions", basic_interactions, frozenset({"peers", "days", "categorical"})),
     ("burst_features", bursts, frozenset({"timing"})),
     ("flow_asymmetry", flow_asymmetry, frozenset()),
     ("fast_forwarding", fast_forwarding, frozenset({"timing"})),
@@ -419,7 +426,7 @@ PROFILE_GROUPS: list[tuple[str, FeatureGroup, frozenset[str]]] = [
     ("weekend_activity", weekend, frozenset()),
     ("hour_entropy", hour_entropy, frozenset({"categorical"})),
     ("recency_momentum", recency_momentum, frozenset({"peers"})),
-    ("sender_interactions", sender_interactions, frozenset({"peers", "timing"})),
+    ("sender_interactions", sender_interactions, frozenset({"peers", "days"})),
 ]
 GROUPS = {name: (fn, needs) for name, fn, needs in PROFILE_GROUPS}
 
@@ -447,6 +454,7 @@ def account_features(
         peers="peers" in needs,
         timing="timing" in needs,
         categorical="categorical" in needs,
+        days="days" in needs,
     )
     cols: list[Column] = [c("acct")]
     for fn, _ in chosen:

@@ -77,3 +77,12 @@ def test_grouped_entropy_matches_formula(spark, groups):
         _, counts = np.unique(vals, return_counts=True)
         p = counts / counts.sum()
         assert got[g] == pytest.approx(float(-(p * np.log2(p + 1e-10)).sum()), abs=1e-12)
+
+
+def test_feature_groups_agree_with_the_full_profile(spark, odd):
+    # Standalone groups take lighter branches (pass-through days without the gap
+    # profile); their values must equal the same columns of the full profile.
+    full = Q.full_account_profile(spark, odd)
+    for name in ("basic_interactions", "sender_interactions", "pass_through_count"):
+        part = getattr(Q, name)(spark, odd)
+        assert_same_rows(part.toPandas(), full.select(*part.columns).toPandas())
