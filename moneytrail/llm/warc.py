@@ -83,13 +83,12 @@ class _File:
         return self.name, self.records, self.bytes, self.sha.hexdigest()
 
 
-def _with_references(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """``refers_to``: for a repeated payload, the smallest page_id that has it; else null."""
+def _references(pages: DataFrame, least_bytes: int) -> DataFrame:
+    """``page_id``, ``digest`` and ``refers_to``, the smallest page_id with the same payload, for pages that aren't it."""
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", F.sha1(payload).alias("digest"), (F.octet_length(payload) >= least_bytes).alias("counts"))
-    repeated = rows.where("counts").groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1 and first is not null")
-    first = F.when(F.col("counts") & ~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
-    return rows.join(repeated, "digest", "left").select("page_id", "url", "html", first.alias("refers_to"))
+    rows = pages.where(F.octet_length(payload) >= least_bytes).select("page_id", F.sha1(payload).alias("digest"))
+    repeated = rows.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1 and refers_to is not null")
+    return rows.join(repeated.drop("n"), "digest").where("not page_id <=> refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES, least_bytes: int = 0, date: str = DATE) -> DataFrame:
@@ -102,18 +101,29 @@ def write_archives(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES,
     executor. Other columns are ignored. An empty table gives no file.
     """
     spark = pages.sparkSession
-    ordered = _with_references(pages, least_bytes).repartitionByRange("page_id").sortWithinPartitions("page_id", "url", "html")
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
+    # References travel as rows of their own just before their page, so pages are shuffled once.
+    marked = rows.withColumn("digest", F.lit(None).cast("string")).withColumn("refers_to", F.lit(None).cast("long"))
+    marked = marked.unionByName(_references(rows, least_bytes), allowMissingColumns=True)
+    ordered = marked.repartitionByRange("page_id").sortWithinPartitions("page_id", F.col("digest").desc(), "url", "html")
     store, path = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
     store.create_dir(f"{path}/_temporary", recursive=True)
 
     def written(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, roll, file, done = TaskContext.get().partitionId(), 0, None, []
+        page, references = None, {}
         for batch in batches:
             for row in batch.itertuples(index=False):
+                if row.page_id != page:
+                    page, references = row.page_id, {}
+                if row.digest is not None:
+                    references[row.digest] = int(row.refers_to)
+                    continue
                 if file is None:
                     file = _File(store, path, f"part-{part:06d}-{roll:06d}.warc.gz")
-                known = [None if pd.isna(x) else int(x) for x in (row.page_id, row.refers_to)]
-                file.add(_gzip(record(known[0], row.url, (row.html or "").encode(), known[1], date)))
+                payload = (row.html or "").encode()
+                refers_to = references.get(hashlib.sha1(payload).hexdigest()) if references else None
+                file.add(_gzip(record(None if page is None else int(page), row.url, payload, refers_to, date)))
                 if file.bytes >= roll_bytes:
                     done.append(file.finish())
                     file, roll = None, roll + 1
@@ -178,7 +188,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 yield pd.DataFrame(found, columns=names)
 
     text = _READ.replace("page_id long", "page_id string").replace("refers_to long", "refers_to string")
-    read = files.select("file").repartition("file").mapInPandas(rows, text)
+    read = files.select("file").repartition(max(1, files.count())).mapInPandas(rows, text)
     return read.withColumns({c: F.col(c).cast("long") for c in ("page_id", "refers_to")})
 
 
