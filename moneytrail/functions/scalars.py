@@ -62,9 +62,9 @@ def time_parts(c: ColumnOrName) -> tuple[Column, Column]:
 
 
 def encode_channel(c: ColumnOrName) -> Column:
-    """``UNK`` becomes -1; any other value is read as an integer."""
+    """``UNK`` becomes -1; any other value is read as an integer, null if beyond 32 bits."""
     c = _col(c)
-    return F.when(c == "UNK", F.lit(-1)).otherwise(c.cast("int")).cast("int")
+    return F.when(c == "UNK", F.lit(-1)).otherwise(c.try_cast("int"))
 
 
 def event_clock(day: ColumnOrName, seconds: ColumnOrName) -> Column:

@@ -15,8 +15,8 @@ from moneytrail.config import DEFAULT_CONFIG, FeatureConfig
 
 c = F.col
 
-TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def valid_time(col: Column) -> Column:
@@ -24,12 +24,9 @@ def valid_time(col: Column) -> Column:
     return F.coalesce(col.rlike(TIME_PATTERN), F.lit(False))
 
 
-def valid_channel(col: Column, fits_int: bool = False) -> Column:
-    """``UNK`` or the text of an integer (that also fits in 32 bits with ``fits_int``)."""
-    is_int = col.rlike(INTEGER_TEXT)
-    if fits_int:
-        is_int = is_int & col.try_cast("int").isNotNull()
-    return F.coalesce(col == "UNK", F.lit(False)) | F.coalesce(is_int, F.lit(False))
+def valid_channel(col: Column) -> Column:
+    """``UNK`` or the text of an integer of any length."""
+    return F.coalesce(col == "UNK", F.lit(False)) | F.coalesce(col.rlike(INTEGER_TEXT), F.lit(False))
 
 
 def input_profile(

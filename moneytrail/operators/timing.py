@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moneytrail.config import DEFAULT_CONFIG, FeatureConfig
+from moneytrail.config import DEFAULT_CONFIG, SECONDS_PER_DAY, FeatureConfig
 
 TS = "txn_timestamp"
 
@@ -39,8 +39,11 @@ def within_day(grain: DataFrame) -> DataFrame:
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     ts = F.col(TS)
     n_in = F.col("n_in")
+    # Seconds since midnight keep the sums small; pairs times waits may pass 64 bits on a
+    # busy account, so that product is a double.
+    clock = ts - F.col("txn_date").cast("long") * SECONDS_PER_DAY
     earlier_receipts = F.coalesce(F.sum(n_in).over(before), F.lit(0))
-    earlier_receipt_seconds = F.coalesce(F.sum(n_in * ts).over(before), F.lit(0))
+    earlier_receipt_seconds = F.coalesce(F.sum(n_in * clock).over(before), F.lit(0))
     return grain.select(
         "acct",
         "txn_date",
@@ -52,7 +55,7 @@ def within_day(grain: DataFrame) -> DataFrame:
         _last_before(F.when(n_in > 0, ts), w).alias("prev_in"),
         # Each send at this second pairs with every strictly earlier receipt of the day.
         (F.col("n_out") * earlier_receipts).alias("pairs"),
-        (F.col("n_out") * (ts * earlier_receipts - earlier_receipt_seconds)).alias("wait_seconds"),
+        (F.col("n_out") * (clock * earlier_receipts - earlier_receipt_seconds).cast("double")).alias("wait_seconds"),
     )
 
 
@@ -116,7 +119,7 @@ def gap_profile(legs: DataFrame, span_seconds: int, config: FeatureConfig = DEFA
         none_l.alias("legs_out"),
         none_l.alias("legs_in"),
         none_l.alias("pairs"),
-        none_l.alias("wait_seconds"),
+        F.lit(None).cast("double").alias("wait_seconds"),
         F.lit(None).cast("int").alias("pass_through"),
         (ts - F.col("prev_any")).alias("m_value"),
         F.when(n_out + n_in > 0, F.lit(1)).cast("long").alias("m_freq"),
@@ -153,7 +156,7 @@ def gap_profile(legs: DataFrame, span_seconds: int, config: FeatureConfig = DEFA
                     none_l.alias("legs_out"),
                     none_l.alias("legs_in"),
                     none_l.alias("pairs"),
-                    none_l.alias("wait_seconds"),
+                    F.lit(None).cast("double").alias("wait_seconds"),
                     F.lit(None).cast("int").alias("pass_through"),
                     F.lit(0).cast("long").alias("m_value"),
                     z_any.alias("m_freq"),

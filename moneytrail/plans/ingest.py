@@ -47,7 +47,7 @@ def transfer_checks(raw: DataFrame) -> dict[str, Column]:
         "missing_txn_date": c("txn_date").try_cast("int").isNull(),
         "bad_txn_amt": amount.isNull() | (amount < 0) | F.isnan(amount) | (F.abs(amount) == float("inf")),
         "bad_txn_time": ~valid_time(c("txn_time").cast("string")),
-        "bad_channel_type": ~valid_channel(c("channel_type").cast("string"), fits_int=True),
+        "bad_channel_type": ~valid_channel(c("channel_type").cast("string")),
     }
 
 
@@ -70,7 +70,7 @@ def ingest_transfers(
     config: FeatureConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Write the prepared ledger of the good rows and quarantine the rest; return the
-    prepared ledger as written."""
+    prepared ledger as written. A channel code beyond 32 bits is kept as null."""
     raw = _raw_by_name(load_any(spark, input_path, fmt), TRANSFER_COLUMNS, REQUIRED_TRANSFER_COLUMNS)
     good, bad = split_transfers(raw)
     write_table(bad, quarantine_path)
