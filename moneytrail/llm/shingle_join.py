@@ -9,7 +9,7 @@ bound reaches the threshold are opened and compared exactly.
    first few shingles of their sets, so only those enter the matrix.
 3. A document joins the group of the most widely shared of these. Large groups are split.
 4. A document queries the other groups that hold one of its first shingles.
-5. Counts of shingles in 64 classes rule out most dissimilar rows at 64 bytes a document.
+5. Counts of shingles in 256 classes rule out most dissimilar rows at 256 bytes a document.
 6. What is left meets with full sets, group by group. Each group reports who is connected,
    not every pair.
 
@@ -34,7 +34,9 @@ from moneytrail.sources.workspace import new_run_folder
 
 #: Shingles fall into this many buckets (as bits) whose loads give the global order.
 LOAD_BITS = 18
-CLASSES = 64
+CLASSES = 256
+#: Ids fall into so many buckets at most when a list of them is sent to all tasks.
+ID_BUCKETS = 1 << 20
 GROUP_ROWS = 512
 _ROWS = 1_000
 
@@ -137,8 +139,8 @@ def _plausible(rows: DataFrame, percent: int) -> DataFrame:
                 if high - low < 2:
                     continue
                 m = int(members[low:high].sum())  # members come first
-                for start in range(low, high, 64):
-                    end = min(start + 64, high)
+                for start in range(low, high, 32):
+                    end = min(start + 32, high)
                     apart = np.abs(counts[start:end, None] - counts[None, low : low + m]).sum(axis=2, dtype=np.int64)
                     near = apart * (100 + percent) <= (size[start:end, None] + size[None, low : low + m]) * (100 - percent)
                     inner = np.arange(start, min(end, low + m))
@@ -209,6 +211,10 @@ def _connected(rows: DataFrame, percent: int) -> DataFrame:
 
 def _with_sets(docs: DataFrame, k: int, places: DataFrame) -> DataFrame:
     """``places`` (group, id, member) with the full sets of their documents."""
+    # The buckets of wanted ids are few enough to send everywhere; other texts aren't shuffled.
+    bucket = F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS)).alias("bucket")
+    wanted = places.select(bucket).distinct()
+    docs = docs.select("*", bucket).join(F.broadcast(wanted), "bucket", "left_semi").drop("bucket")
     per_document = places.groupBy("id").agg(F.collect_list(F.struct("group", "member")).alias("places"))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
