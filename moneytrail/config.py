@@ -52,8 +52,6 @@ class FeatureConfig:
     long_rolling_rows: int = 7
     # The acceleration feature compares the last week with the 23 days before it.
     acceleration_gap_days: int = 23
-    # Upper bound on distinct currency codes that may become feature columns.
-    max_currencies: int = 1000
 
 
 DEFAULT_CONFIG = FeatureConfig()

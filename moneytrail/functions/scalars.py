@@ -6,7 +6,7 @@ whole-stage code generation; none of them runs Python per row.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -89,40 +89,19 @@ def weekday(day: ColumnOrName) -> Column:
     return F.pmod(_col(day), F.lit(7)).cast("int")
 
 
-def positives(cols: Sequence[Column]) -> Column:
-    """How many of ``cols`` are above zero (nulls skipped)."""
-    if not cols:
-        return F.lit(0).cast("long")
-    return F.size(F.filter(F.array(*cols), lambda x: x > 0)).cast("long")
+def is_listed(code: ColumnOrName, codes: Sequence[str] | None) -> Column:
+    """Whether a currency code counts: any code that isn't null, or one of ``codes`` if given."""
+    if codes is None:
+        return _col(code).isNotNull()
+    return F.coalesce(_col(code).isin(*codes), F.lit(False)) if codes else F.lit(False)
 
 
-def row_total(cols: Sequence[Column]) -> Column:
-    """Sum of ``cols`` with nulls as zero."""
-    if not cols:
-        return F.lit(0).cast("long")
-    total = z(cols[0])
-    for c in cols[1:]:
-        total = total + z(c)
-    return total
-
-
-def row_max(cols: Sequence[Column]) -> Column:
-    """Largest of ``cols`` with nulls as zero."""
-    if not cols:
-        return F.lit(0).cast("long")
-    if len(cols) == 1:
-        return z(cols[0])
-    return F.greatest(*[z(c) for c in cols])
-
-
-def code_map(codes: Sequence[str], values: Sequence[Column], value_type: str = "bigint") -> Column:
-    """Map keyed by currency code, one entry per listed code, values as given."""
+def code_map(codes: Sequence[str], value: Callable[[Column], Column], value_type: str = "bigint") -> Column:
+    """Map with exactly one entry per listed code; ``value`` makes it from the code, null as 0."""
     if not codes:
         return F.create_map().cast(f"map<string,{value_type}>")
-    entries: list[Column] = []
-    for code, value in zip(codes, values):
-        entries += [F.lit(code), z(value).cast(value_type)]
-    return F.create_map(*entries)
+    keys = F.array(*[F.lit(code) for code in codes])
+    return F.map_from_arrays(keys, F.transform(keys, lambda code: z(value(code)).cast(value_type)))
 
 
 def zero_filled(c: ColumnOrName, dtype: str) -> Column:

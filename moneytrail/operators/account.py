@@ -89,10 +89,10 @@ def direct_aggregates(legs: DataFrame, t: int, config: FeatureConfig = DEFAULT_C
 
 
 def categorical_profile(
-    legs: DataFrame, t: int, currencies: Sequence[str], config: FeatureConfig = DEFAULT_CONFIG
+    legs: DataFrame, t: int, currencies: Sequence[str] | None, config: FeatureConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Per account: per-currency counts (sent, received, last 7 days) as arrays in the
-    order of ``currencies``, and the hour-of-day entropy of each side.
+    """Per account: counts (sent, received, last 7 days) of each currency it used as a map,
+    their summary over the listed codes (all if None), and each side's hour-of-day entropy.
 
     Legs are first reduced to (account, side, hour, currency, recent) counts, a bounded
     category space per account; everything after works on those few rows, so the
@@ -110,12 +110,12 @@ def categorical_profile(
         F.sum(F.when(~c("is_out"), c("h"))).alias("hour_entropy_received_raw"),
     )
 
-    listed = F.array(*[F.lit(code) for code in currencies]) if currencies else F.array().cast("array<string>")
     # No filter on the codes here: a filter on a grouping key would be pushed beneath
-    # ``cells`` and force a second read of the ledger. Null and unlisted codes are
-    # skipped inside collect_list instead, so each account collects at most one entry
-    # per listed currency.
-    per_code = (
+    # ``cells`` and force a second read of the ledger. Null and unlisted codes are passed
+    # over inside the aggregates instead.
+    listed = S.is_listed("currency_type", currencies)
+    total = c("s") + c("r")
+    codes = (
         cells.groupBy("acct", "currency_type")
         .agg(
             F.sum(F.when(c("is_out"), c("n")).otherwise(F.lit(0))).alias("s"),
@@ -124,30 +124,20 @@ def categorical_profile(
         )
         .groupBy("acct")
         .agg(
-            F.map_from_entries(
-                F.collect_list(
-                    F.when(
-                        c("currency_type").isin(*currencies) if currencies else F.lit(False),
-                        F.struct("currency_type", F.struct("s", "r", "l7")),
-                    )
-                )
-            ).alias("m")
+            F.map_from_entries(F.collect_list(F.when(listed, F.struct("currency_type", F.struct("s", "r", "l7"))))).alias("_codes"),
+            F.count_if(listed & (total > 0)).alias("_codes_used"),
+            F.count_if(listed & (c("l7") > 0)).alias("_codes_used_7d"),
+            F.max(F.when(listed, total)).alias("_largest_code"),
+            F.sum(F.when(listed, total)).alias("_all_codes"),
         )
     )
-
-    def counts(field: str) -> Column:
-        return F.transform(listed, lambda code: F.coalesce(F.element_at(c("m"), code)[field], F.lit(0)).cast("long"))
-
-    codes = per_code.select(
-        "acct", counts("s").alias("_sent_cur"), counts("r").alias("_recv_cur"), counts("l7").alias("_last7_cur")
-    )
     return entropy.join(codes, "acct", "left")
 
 
 def account_branches(
     txn: DataFrame,
     clock: RunClock,
-    currencies: Sequence[str],
+    currencies: Sequence[str] | None,
     config: FeatureConfig = DEFAULT_CONFIG,
     peers: bool = True,
     timing: bool = True,
@@ -176,7 +166,7 @@ def account_branches(
 # Feature groups: each maps the branch columns to its output columns.
 # ---------------------------------------------------------------------------
 
-FeatureGroup = Callable[[RunClock, Sequence[str], FeatureConfig], list[Column]]
+FeatureGroup = Callable[[RunClock, Sequence[str] | None, FeatureConfig], list[Column]]
 
 
 def _r(a: Column | str, b: Column | str, config: FeatureConfig) -> Column:
@@ -267,51 +257,21 @@ def recency_30d(clock, currencies, config) -> list[Column]:
     ]
 
 
-def _zeros(currencies) -> Column:
-    return F.array_repeat(F.lit(0).cast("long"), len(currencies))
-
-
-def _currency_arrays(currencies) -> tuple[Column, Column, Column, Column]:
-    sent = F.coalesce(c("_sent_cur"), _zeros(currencies))
-    recv = F.coalesce(c("_recv_cur"), _zeros(currencies))
-    total = F.zip_with(sent, recv, lambda a, b: a + b)
-    last7 = F.coalesce(c("_last7_cur"), _zeros(currencies))
-    return sent, recv, total, last7
-
-
-def _as_map(currencies, values: Column) -> Column:
-    if not currencies:
-        return F.create_map().cast("map<string,bigint>")
-    return F.map_from_arrays(F.array(*[F.lit(code) for code in currencies]), values)
-
-
-def _positives(values: Column) -> Column:
-    return F.size(F.filter(values, lambda x: x > 0)).cast("long")
-
-
-def _array_sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda acc, x: acc + x)
-
-
-def _currency_diversity(currencies) -> Column:
-    return _positives(_currency_arrays(currencies)[2])
-
-
-def _currency_diversity_7d(currencies) -> Column:
-    return _positives(_currency_arrays(currencies)[3])
+def currency_profile(clock, currencies, config) -> list[Column]:
+    if currencies is None:
+        raise ValueError("currency maps need a list of codes")
 
+    def counts(value: Callable[[Column], Column]) -> Column:
+        return S.code_map(currencies, lambda code: value(F.try_element_at(c("_codes"), code)))
 
-def currency_profile(clock, currencies, config) -> list[Column]:
-    sent, recv, total, last7 = _currency_arrays(currencies)
-    largest = F.coalesce(F.array_max(total), F.lit(0))
     return [
-        _as_map(currencies, sent).alias("sent_currency_total"),
-        _as_map(currencies, recv).alias("received_currency_total"),
-        _as_map(currencies, total).alias("total_currency_total"),
-        _currency_diversity(currencies).alias("currency_diversity"),
-        _r(largest, _array_sum(total), config).alias("dominant_currency_ratio"),
-        _as_map(currencies, last7).alias("total_currency_last_7d"),
-        _currency_diversity_7d(currencies).alias("currency_diversity_last_7d"),
+        counts(lambda x: x["s"]).alias("sent_currency_total"),
+        counts(lambda x: x["r"]).alias("received_currency_total"),
+        counts(lambda x: x["s"] + x["r"]).alias("total_currency_total"),
+        S.z("_codes_used").alias("currency_diversity"),
+        _r(S.z("_largest_code"), S.z("_all_codes"), config).alias("dominant_currency_ratio"),
+        counts(lambda x: x["l7"]).alias("total_currency_last_7d"),
+        S.z("_codes_used_7d").alias("currency_diversity_last_7d"),
     ]
 
 
@@ -327,8 +287,8 @@ def basic_interactions(clock, currencies, config) -> list[Column]:
             "activity_spike_7d"
         ),
         (
-            _currency_diversity_7d(currencies)
-            - F.try_divide(_currency_diversity(currencies) * config.short_window_days, F.lit(float(t)))
+            S.z("_codes_used_7d")
+            - F.try_divide(S.z("_codes_used") * config.short_window_days, F.lit(float(t)))
         ).alias("currency_diversity_change"),
     ]
 
@@ -440,10 +400,12 @@ def account_features(
     txn: DataFrame,
     groups: Sequence[str],
     clock: RunClock,
-    currencies: Sequence[str] = (),
+    currencies: Sequence[str] | None = None,
     config: FeatureConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Account table with the columns of the named feature groups, zero-filled."""
+    """Account table with the columns of the named feature groups, zero-filled.
+
+    ``currencies`` restricts the codes that count; the currency maps need it."""
     chosen = [GROUPS[g] for g in groups]
     needs = frozenset().union(*[n for _, n in chosen])
     base = account_branches(

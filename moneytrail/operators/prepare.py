@@ -1,8 +1,9 @@
 """Ledger preparation: typed, encoded transfers, per-transfer flags and the run clock.
 
 ``prepare_transfers`` is a narrow projection (no shuffle). The clock and the
-currency vocabulary are the only values that reach the driver; both are one small
-aggregate each and bounded in size (one row; at most ``max_currencies`` codes).
+currency vocabulary are the only values that reach the driver: one row, and one entry
+per distinct code. Every row with a currency map holds all codes too, so the list is
+never larger than a single output row.
 """
 
 from __future__ import annotations
@@ -56,13 +57,6 @@ def as_of(txn: DataFrame, cutoff: int | None) -> DataFrame:
     return txn if cutoff is None else txn.filter(F.col("txn_date") <= F.lit(int(cutoff)))
 
 
-def recent(txn: DataFrame, cutoff: int, days: int) -> DataFrame:
-    """Rows of the last ``days`` days: ``cutoff - days < txn_date <= cutoff``."""
-    return txn.filter(
-        (F.col("txn_date") > F.lit(int(cutoff) - days)) & (F.col("txn_date") <= F.lit(int(cutoff)))
-    )
-
-
 def flagged_transfers(txn: DataFrame, flag: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
     """Prepared transfers that are self-flagged (``self``), round (``round``) or in one
     given currency (``currency:<code>``)."""
@@ -103,35 +97,23 @@ def currency_vocabulary_frame(raw: DataFrame, cutoff: int | None = None) -> Data
     return ranked.select("currency_type", F.col("position").cast("int"))
 
 
-def currency_vocabulary(
-    raw: DataFrame, cutoff: int | None = None, config: FeatureConfig = DEFAULT_CONFIG
-) -> list[str]:
-    """Sorted distinct codes; they fix the per-currency feature columns.
-
-    Fails instead of silently truncating when there are more than ``max_currencies``.
-    """
-    distinct = as_of(raw, cutoff).select("currency_type").dropna().distinct()
-    if distinct.count() > config.max_currencies:
-        raise ValueError(
-            f"more than {config.max_currencies} distinct currency codes; "
-            "pass an explicit currency list"
-        )
-    codes = distinct.collect()
+def currency_vocabulary(raw: DataFrame, cutoff: int | None = None) -> list[str]:
+    """Sorted distinct codes, the keys of every currency map."""
+    codes = as_of(raw, cutoff).select("currency_type").dropna().distinct().collect()
     # Python's string order is code-point order, like Spark's binary string order.
     return sorted(r[0] for r in codes)
 
 
 def one_hot_currency(raw: DataFrame, currencies: Sequence[str]) -> DataFrame:
     """Per-transfer map with a 0/1 entry for each listed code."""
-    cur = F.col("currency_type")
-    values = [cur.eqNullSafe(F.lit(c)).cast("int") for c in currencies]
+    indicator = S.code_map(currencies, lambda code: F.col("currency_type").eqNullSafe(code).cast("int"), "int")
     return raw.select(
         "from_acct",
         "to_acct",
         F.col("txn_date").cast("int").alias("txn_date"),
         "txn_time",
         "currency_type",
-        S.code_map(currencies, values, "int").alias("currency_indicator"),
+        indicator.alias("currency_indicator"),
     )
 
 

@@ -139,25 +139,16 @@ def label_summary_rows(tables: Sequence[tuple[str, DataFrame, int]]) -> DataFram
     return out
 
 
-def currency_usage(history: DataFrame, currencies: Sequence[str]) -> DataFrame:
+def currency_usage(history: DataFrame) -> DataFrame:
     """Per currency, the sum over all history rows of its running total count.
 
     Sums running totals, so it weights early transfers by how long an account stays
     active; it is a usage score, not a transfer count. Largest first.
     """
-    if not currencies:
-        return history.sparkSession.createDataFrame([], "currency_type string, column_name string, usage bigint")
-    sums = history.agg(
-        *[F.sum(F.try_element_at(c("total_currency_so_far"), F.lit(code))).alias(f"u{i}") for i, code in enumerate(currencies)]
-    )
-    entries = [F.struct(F.lit(code).alias("currency_type"), c(f"u{i}").alias("usage")) for i, code in enumerate(currencies)]
-    rows = sums.select(F.inline(F.array(*entries)))
+    used = history.select(F.explode(F.map_filter("total_currency_so_far", lambda _, n: n > 0)).alias("currency_type", "n"))
     return (
-        rows.filter(c("usage") > 0)
-        .select(
-            "currency_type",
-            F.concat(F.lit("total_currency_"), c("currency_type"), F.lit("_so_far")).alias("column_name"),
-            c("usage").cast("long").alias("usage"),
-        )
+        used.groupBy("currency_type")
+        .agg(F.sum("n").alias("usage"))
+        .select("currency_type", F.concat(F.lit("total_currency_"), c("currency_type"), F.lit("_so_far")).alias("column_name"), "usage")
         .orderBy(c("usage").desc(), c("currency_type").asc())
     )

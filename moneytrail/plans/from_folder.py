@@ -43,7 +43,7 @@ def _account_group(name: str):
         raw = transfers(spark, folder)
         txn = P.prepare_transfers(raw)
         clock = P.run_clock(txn)
-        currencies = P.currency_vocabulary(raw, clock.t) if name in _CURRENCY_GROUPS else []
+        currencies = P.currency_vocabulary(raw, clock.t) if name == "currency_profile" else None
         return A.account_features(txn, [name], clock, currencies)
 
     run.__name__ = name
@@ -51,8 +51,6 @@ def _account_group(name: str):
     return run
 
 
-_CURRENCY_GROUPS = {"currency_profile", "basic_interactions"}
-
 account_flow_totals = _account_group("account_flow_totals")
 account_amount_stats = _account_group("account_amount_stats")
 account_degrees = _account_group("account_degrees")
@@ -136,24 +134,16 @@ def event_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return TM.event_gaps(G.account_legs(_prepared(spark, folder)))
 
 
-def _panel(spark: SparkSession, folder: str):
-    raw = transfers(spark, folder)
-    currencies = P.currency_vocabulary(raw)
-    return D.daily_panel(P.prepare_transfers(raw), currencies), currencies
-
-
 def daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per account and active day: both sides' sums, counts, peers and currencies."""
-    panel, currencies = _panel(spark, folder)
-    return D.daily_activity(panel, currencies)
+    raw = transfers(spark, folder)
+    return D.daily_activity(D.daily_panel(P.prepare_transfers(raw)), P.currency_vocabulary(raw))
 
 
-def _history_view(columns: list[str], maps: bool = False):
+def _history_view(columns: list[str]):
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        panel, currencies = _panel(spark, folder)
-        hist = D.history(panel, currencies)
-        extra = [m for m in D.history_maps(currencies)] if maps else []
-        return hist.select("acct", "txn_date", *columns, *extra)
+        hist = D.history(D.daily_panel(_prepared(spark, folder)))
+        return hist.select("acct", "txn_date", *columns)
 
     return run
 
@@ -183,12 +173,12 @@ rolling_features = _history_view(
 
 def cumulative_currency(spark: SparkSession, folder: str) -> DataFrame:
     """Per account and active day: running per-currency counts, diversity, dominance."""
-    panel, currencies = _panel(spark, folder)
-    hist = D.history(panel, currencies)
-    sent, recv, total = D.history_maps(currencies)
-    return hist.select(
-        "acct", "txn_date", sent, recv, total, "currency_diversity_so_far", "dominant_currency_ratio"
-    )
+    raw = transfers(spark, folder)
+    legs = G.account_legs(P.prepare_transfers(raw))
+    days = legs.select("acct", "txn_date").distinct()
+    hist = D.with_currencies(days, days, D.day_currencies(legs))
+    maps = D.history_maps(P.currency_vocabulary(raw))
+    return hist.select("acct", "txn_date", *maps, "currency_diversity_so_far", "dominant_currency_ratio")
 
 
 def label_account_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,8 +273,7 @@ def currency_usage(spark: SparkSession, folder: str) -> DataFrame:
     from moneytrail.operators.reports import currency_usage as run
 
     raw = transfers(spark, folder)
-    currencies = P.currency_vocabulary(raw)
-    return run(jobs.daily_account_history(raw, alerts(spark, folder), currencies), currencies)
+    return run(jobs.daily_account_history(raw, alerts(spark, folder)))
 
 
 def ingest_transfers(spark: SparkSession, folder: str) -> DataFrame:
