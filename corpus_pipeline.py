@@ -9,8 +9,14 @@ from moneytrail.llm import language, packing, quality, shingle_join
 from moneytrail.sources.workspace import new_run_folder
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Python workers get few texts at a time, since some are very long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without any letter; ``lang`` becomes the language identified from the text."""
+    _small_batches(spark)
     model = language.train(docs, F.lit(True))
     if model is None:  # no text has a language to learn from
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -28,6 +34,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near-duplicates keep the document with the smallest id."""
+    _small_batches(spark)
     linked = shingle_join.link_documents(docs)
     kept = linked.where("component_id is null or doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
