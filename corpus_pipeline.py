@@ -27,9 +27,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail a quality rule; cutoffs come from the labels of those still here."""
-    limits = quality.calibrate(quality.measure(docs), spark.read.parquet(f"{folder}/labels.parquet"))
-    measured = quality.measure(docs.select(F.struct("*").alias("doc"), "text"), id_col="doc")
-    return quality.judge(measured, limits).where("kept").select("doc.*")
+    # Written with their measures, documents are measured once for both purposes.
+    measured = new_run_folder(spark, "measured")
+    quality.measure(docs.select(F.struct("*").alias("doc"), "text"), id_col="doc").write.parquet(measured)
+    rows = spark.read.parquet(measured)
+    limits = quality.calibrate(rows.select("doc.doc_id", *quality.MEASURES), spark.read.parquet(f"{folder}/labels.parquet"))
+    return quality.judge(rows, limits).where("kept").select("doc.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
