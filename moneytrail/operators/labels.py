@@ -13,6 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moneytrail.operators.components import components
+from moneytrail.operators.legs import account_universe
+
 
 def alerted_accounts(alerts: DataFrame) -> DataFrame:
     """Distinct non-null alerted account ids."""
@@ -78,3 +81,17 @@ def label_account_days(panel: DataFrame, alerts: DataFrame) -> DataFrame:
         .withColumn("is_alert", F.coalesce(F.col("_alerted"), F.lit(0)).cast("int"))
         .drop("_alerted")
     )
+
+
+def linked_account_groups(raw: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Accounts that transfers flagged as self-transfers link, directly or through others.
+
+    One row per account of the ledger: its group's smallest id, the group's accounts and how
+    many of them were ever alerted, and whether this one was.
+    """
+    own = raw.filter("is_self_txn = 'Y' and from_acct is not null and to_acct is not null")
+    roots = components(own.select(F.col("from_acct").alias("a"), F.col("to_acct").alias("b")))
+    members = label_accounts(account_universe(raw), alerts).join(roots.withColumnRenamed("node", "acct"), "acct", "left")
+    members = members.select("acct", F.coalesce("root", "acct").alias("group_id"), "is_alert")
+    groups = members.groupBy("group_id").agg(F.count("*").alias("group_accounts"), F.sum("is_alert").alias("alerted_accounts"))
+    return members.join(groups, "group_id").select("acct", "group_id", "group_accounts", "alerted_accounts", "is_alert")

@@ -301,6 +301,13 @@ def alert_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     return alert_risk_scores(transfers(spark, folder), alerts(spark, folder), accounts_to_score(spark, folder))
 
 
+def alert_risk_model_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account's score as of 31 days before the ledger's end, and whether an alert followed."""
+    from moneytrail.plans.model import holdout_scores
+
+    return holdout_scores(transfers(spark, folder), alerts(spark, folder))
+
+
 def _midpoint_cutoff(raw: DataFrame) -> int:
     clock = P.run_clock(P.prepare_transfers(raw))
     return (clock.first_day + clock.t) // 2
@@ -314,10 +321,21 @@ def full_account_profile_backtest(spark: SparkSession, folder: str) -> DataFrame
 
 
 def alert_risk_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
-    """Forward-chaining check of the risk model: train as of 31 days before the last
-    ledger day, evaluate as of the last day against the following alerts."""
+    """How well the risk model, trained on the past only, ranks the accounts alerted in the
+    ledger's last 31 days."""
     from moneytrail.plans.model import forward_evaluation
 
-    raw = transfers(spark, folder)
-    t = P.run_clock(P.prepare_transfers(raw)).t
-    return forward_evaluation(raw, alerts(spark, folder), t - DEFAULT_CONFIG.label_horizon_days, t)
+    return forward_evaluation(transfers(spark, folder), alerts(spark, folder))
+
+
+def full_profile_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the full profile job into a new run folder; the summary of what it wrote."""
+    from moneytrail.sources.workspace import new_run_folder
+
+    out = new_run_folder(spark, "full_profile")
+    return jobs.run_profile_job(spark, table_path(folder, "transfers"), table_path(folder, "alerts"), out).summary
+
+
+def linked_account_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that self-transfers link to one customer, with the group's alerted accounts."""
+    return L.linked_account_groups(transfers(spark, folder), alerts(spark, folder))

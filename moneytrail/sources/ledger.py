@@ -7,8 +7,11 @@ the format follows the path's extension unless given.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 TRANSFER_COLUMNS: dict[str, str] = {
     "from_acct": "string",
@@ -104,6 +107,28 @@ def flatten_currency_maps(df: DataFrame, currencies: list[str] | tuple[str, ...]
     return df.select(*cols)
 
 
+def read_flat(spark: SparkSession, path: str, schema: StructType, currencies: Sequence[str]) -> DataFrame:
+    """A table of ``schema`` back from the CSV files written after :func:`flatten_currency_maps`.
+
+    Columns go by position, since codes may differ in case only.
+    """
+    fields: list[StructField] = []
+    columns = []
+
+    def take(kind) -> str:
+        fields.append(StructField(f"c{len(fields)}", kind))
+        return fields[-1].name
+
+    for f in schema.fields:
+        if f.dataType.simpleString().startswith("map<") and "currency" in f.name:
+            values = [F.col(take(f.dataType.valueType)) for _ in currencies]
+            column = F.map_from_arrays(F.array(*map(F.lit, currencies)), F.array(*values)) if values else F.create_map().cast(f.dataType)
+        else:
+            column = F.col(take(f.dataType))
+        columns.append(column.alias(f.name))
+    return spark.read.schema(StructType(fields)).option("header", True).csv(path).select(*columns)
+
+
 def write_table(
     df: DataFrame,
     path: str,

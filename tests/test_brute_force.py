@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from moneytrail.plans import from_folder as Q
+from moneytrail.plans.model import alert_risk_scores, holdout_scores, ranking_report
 
 
 @pytest.fixture(scope="module")
@@ -185,8 +186,20 @@ def test_backtest_profile_labels_only_future_alerts(spark, sf001):
     assert set(got.loc[got.is_alert == 1, "acct"]) == accounts & alerted
 
 
-def test_forward_evaluation_reports_a_valid_auc(spark, sf001):
-    row = Q.alert_risk_model_evaluation(spark, sf001).first()
-    assert row["train_cutoff"] < row["test_cutoff"]
-    assert row["train_positives"] > 0
-    assert row["auc"] is None or 0.0 <= row["auc"] <= 1.0
+@pytest.mark.parametrize("cutoff", [None, 75])
+def test_model_trained_on_the_past_ranks_later_alerts(spark, data_root, cutoff):
+    folder = str(data_root / "sf0.1")
+    raw, alerts = Q.transfers(spark, folder), Q.alerts(spark, folder)
+    scores = holdout_scores(raw, alerts, cutoff).toPandas()
+    report = ranking_report(spark.createDataFrame(scores)).first()
+    alerted, other = (scores.loc[scores.is_alert == x, "score"].to_numpy() for x in (1, 0))
+    auc = ((alerted[:, None] > other).mean() + (alerted[:, None] == other).mean() / 2)
+    assert len(alerted) >= 50 and report["auc"] == pytest.approx(auc) and auc >= 0.9
+
+
+def test_scores_without_anything_to_learn(spark, odd):
+    alerts = Q.alerts(spark, odd).limit(0)
+    scores = holdout_scores(Q.transfers(spark, odd), alerts).collect()
+    assert scores and {(r.score, r.is_alert) for r in scores} == {(0.0, 0)}
+    listed = alert_risk_scores(Q.transfers(spark, odd), alerts, Q.accounts_to_score(spark, odd))
+    assert {r.alert_probability for r in listed.collect()} == {0.0}

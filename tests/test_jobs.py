@@ -50,12 +50,14 @@ def test_ingest_quarantines_bad_rows(spark, scratch):
         ("a", "b", "N", "10", "1", "01:00:00", "TWD", "x1"),
         ("a", "b", "Q", "10", None, "01:00:00", "usd", "UNK"),
         ("a", None, None, "10", "2", "23:59:59", None, "99"),
+        ("a", "b", "N", "10", "2", "12:00:00", "TWD", "12345678901"),
     ]
     cols = "from_acct string, to_acct string, is_self_txn string, txn_amt string, txn_date string, txn_time string, currency_type string, channel_type string"
     spark.createDataFrame(rows, cols).write.mode("overwrite").option("header", True).csv(f"{scratch}/in.csv")
     good = ingest.ingest_transfers(spark, f"{scratch}/in.csv", f"{scratch}/ok", f"{scratch}/bad")
     bad = spark.read.parquet(f"{scratch}/bad")
-    assert good.count() == 2 and bad.count() == 7
+    assert good.count() == 3 and bad.count() == 7
+    assert good.filter("channel_type is null").count() == 1
     assert good.count() + bad.count() == len(rows)
     assert tuple(good.columns) == PREPARED_COLUMNS
     with pytest.raises(MissingColumnError):
@@ -99,6 +101,13 @@ def test_risk_model_ranks_held_out_accounts(spark, sf001):
     assert auc > 0.7
 
 
+def test_a_final_line_break_makes_a_row_bad(spark):
+    # Made-up values that only look right.
+    raw = spark.createDataFrame([("a", 1, 1.0, "12:00:00\n", "01"), ("a", 1, 1.0, "12:00:00", "01\n")], "from_acct string, txn_date int, txn_amt double, txn_time string, channel_type string")
+    checks = ingest.transfer_checks(raw)
+    assert [tuple(r) for r in raw.select(checks["bad_txn_time"], checks["bad_channel_type"]).collect()] == [(True, False), (False, True)]
+
+
 def test_daily_job_reports_and_flat_csv(spark, sf001, scratch):
     result = jobs.run_daily_job(
         spark, table_path(sf001, "transfers"), table_path(sf001, "alerts"), f"{scratch}/daily_csv", fmt="csv"
@@ -118,6 +127,11 @@ def test_profile_job_writes_flat_csv(spark, sf001, scratch):
     header = spark.read.option("header", True).csv(f"{scratch}/profile").columns
     assert header[0] == "acct" and header[-1] == "is_alert"
     assert len(header) == 1 + 78 + 4 * len(run.currencies) + 1
+    summary, table = run.summary.first(), Q.full_account_profile(spark, sf001)
+    assert summary["rows"] == table.count() == summary["accounts"]
+    assert summary["feature_count"] == 78 + 4 * summary["currencies"]
+    assert summary["positives"] == table.filter("is_alert = 1").count()
+    assert summary["alert_rate"] == summary["positives"] / summary["rows"]
 
 
 def test_time_windows_are_split_by_day(spark, sf001):
