@@ -8,7 +8,8 @@ bound reaches the threshold are opened and compared exactly.
 2. Shingles get a global order, rare ones first. Two linked documents must share one of the
    first few shingles of their sets, so only those enter the matrix.
 3. A document joins the group of the most widely shared of these. Large groups are split.
-4. A document queries the other groups that hold one of its first shingles.
+4. A document queries the other groups that hold one of its first shingles. Where very many
+   query a group, its members meet them in several parts.
 5. Counts of shingles in 256 classes rule out most dissimilar rows at 256 bytes a document.
 6. What is left meets with full sets, group by group. Each group reports who is connected,
    not every pair.
@@ -37,7 +38,9 @@ LOAD_BITS = 18
 CLASSES = 256
 #: Ids fall into so many buckets at most when a list of them is sent to all tasks.
 ID_BUCKETS = 1 << 20
+#: About so many members and queries of a group meet in one place.
 GROUP_ROWS = 512
+QUERY_ROWS = 2_048
 _ROWS = 1_000
 
 
@@ -99,7 +102,8 @@ def _memberships(distinct: DataFrame, percent: int, folder: str) -> DataFrame:
     """Which documents meet in which groups: ``group``, ``id``, ``member``.
 
     A document is a member of one group and a query to others. Of two groups that would query
-    each other, the one with the smaller key does.
+    each other, the one with the smaller key does. A group with many queries returns as several,
+    each with all members and a part of the queries, so none outgrows a task.
     """
     spark = distinct.sparkSession
     shingles = distinct.select("id", "n", F.explode("first").alias("shingle"))
@@ -116,7 +120,14 @@ def _memberships(distinct: DataFrame, percent: int, folder: str) -> DataFrame:
     matrix = placed.groupBy("shingle", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     near = (F.col("most") * 100 >= F.col("n") * percent) & (F.col("n") * 100 >= F.col("least") * percent)
     queries = placed.withColumnRenamed("group", "own").join(matrix, "shingle").where(near & (F.col("group") > F.col("own"))).select("group", "id").distinct()
-    return queries.withColumn("member", F.lit(False)).unionByName(own.select("group", "id", F.lit(True).alias("member")))
+    queries.write.parquet(f"{folder}/queries")
+    queries = spark.read.parquet(f"{folder}/queries")
+
+    parts = queries.groupBy("group").agg(F.ceil(F.count("*") / QUERY_ROWS).alias("parts"))
+    asking = queries.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("id", "group"), F.col("parts")))
+    holding = own.join(parts, "group", "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1)))
+    met = asking.select("group", "part", "id", F.lit(False).alias("member")).unionByName(holding.select("group", "part", "id", F.lit(True).alias("member")))
+    return met.select(F.xxhash64("group", "part").alias("group"), "id", "member")
 
 
 def _by_group(rows: DataFrame) -> DataFrame:

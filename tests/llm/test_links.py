@@ -64,6 +64,7 @@ def _copies(rng):
 @pytest.mark.parametrize(("k", "percent", "group_rows"), [(5, 80, 512), (4, 85, 7), (2, 60, 16)])
 def test_documents_link_like_all_pairs(spark, monkeypatch, k, percent, group_rows):
     monkeypatch.setattr("moneytrail.llm.shingle_join.GROUP_ROWS", group_rows)
+    monkeypatch.setattr("moneytrail.llm.shingle_join.QUERY_ROWS", group_rows)
     texts = list(_copies(random.Random(k)))
     docs = spark.createDataFrame([(i * 3, text, -1, "clash") for i, text in enumerate(texts)], "doc_id long, text string, n long, id string")
     sets = {i * 3: _shingles(text, k) for i, text in enumerate(texts)}
