@@ -18,6 +18,7 @@ from moneytrail.operators import labels as L
 from moneytrail.operators import legs as G
 from moneytrail.operators import prepare as P
 from moneytrail.operators import timing as TM
+from moneytrail.operators import trails as T
 from moneytrail.plans import jobs
 from moneytrail.sources.ledger import read_accounts, read_alerts, read_transfers, table_path
 
@@ -339,3 +340,20 @@ def full_profile_run(spark: SparkSession, folder: str) -> DataFrame:
 def linked_account_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts that self-transfers link to one customer, with the group's alerted accounts."""
     return L.linked_account_groups(transfers(spark, folder), alerts(spark, folder))
+
+
+def alerted_money_trail(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts reached by money that left an alerted account the same day."""
+    return T.alerted_money_trail(_prepared(spark, folder), alerts(spark, folder))
+
+
+def layering_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """How long the same-day forwarding chains through each account are."""
+    return T.layering_depth(_prepared(spark, folder))
+
+
+def profile_feature_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each profile feature ranks soon-alerted accounts, and how far it drifted."""
+    from moneytrail.plans.feature_report import profile_feature_report as run
+
+    return run(transfers(spark, folder), alerts(spark, folder))
