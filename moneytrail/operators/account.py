@@ -143,11 +143,12 @@ def account_branches(
     timing: bool = True,
     categorical: bool = True,
     days: bool = False,
+    forwarding: bool = False,
 ) -> DataFrame:
     """Direct branch joined with the requested categorical, peer and timing branches.
 
-    Pass-through days come with the timing branch; ``days`` alone adds them from one
-    (acct, day) aggregate instead, for tables that need no gaps.
+    Forwarding and pass-through days come with the timing branch; ``forwarding`` or ``days``
+    alone adds them with less work, for tables that need no gaps.
     """
     legs = account_legs(as_of(txn, clock.t), extra=("is_self_txn_enc",))
     base = direct_aggregates(legs, clock.t, config)
@@ -155,8 +156,8 @@ def account_branches(
         base = base.join(categorical_profile(legs, clock.t, currencies, config), "acct", "left")
     if peers:
         base = base.join(peer_features(legs, clock.t - config.short_window_days), "acct", "left")
-    if timing:
-        base = base.join(gap_profile(legs, clock.span_seconds, config), "acct", "left")
+    if timing or forwarding:
+        base = base.join(gap_profile(legs, clock.span_seconds, config, gaps=timing), "acct", "left")
     elif days:
         base = base.join(pass_through_counts(legs), "acct", "left")
     return base
@@ -381,7 +382,7 @@ PROFILE_GROUPS: list[tuple[str, FeatureGroup, frozenset[str]]] = [
     ("basic_interactions", basic_interactions, frozenset({"peers", "days", "categorical"})),
     ("burst_features", bursts, frozenset({"timing"})),
     ("flow_asymmetry", flow_asymmetry, frozenset()),
-    ("fast_forwarding", fast_forwarding, frozenset({"timing"})),
+    ("fast_forwarding", fast_forwarding, frozenset({"forwarding"})),
     ("counterparty_concentration", concentration, frozenset({"peers"})),
     ("weekend_activity", weekend, frozenset()),
     ("hour_entropy", hour_entropy, frozenset({"categorical"})),
@@ -417,6 +418,7 @@ def account_features(
         timing="timing" in needs,
         categorical="categorical" in needs,
         days="days" in needs,
+        forwarding="forwarding" in needs,
     )
     cols: list[Column] = [c("acct")]
     for fn, _ in chosen:

@@ -156,8 +156,22 @@ def run_clock(txn: DataFrame, cutoff: int | None = None) -> RunClock:
         t = int(cutoff)
         row = as_of(txn, t).agg(F.min("txn_date").alias("first"), F.count("*").alias("n")).first()
         first, n = row["first"], row["n"]
+    return _clock(t, first, n)
+
+
+def _clock(t: int, first: int | None, rows: int) -> RunClock:
     span = (t - first) * SECONDS_PER_DAY if first is not None else 0
-    return RunClock(int(t), first, int(span) if span != 0 else ONE_YEAR_SECONDS, int(n))
+    return RunClock(int(t), first, int(span) if span != 0 else ONE_YEAR_SECONDS, int(rows))
+
+
+def clock_and_currencies(txn: DataFrame, cutoff: int | None = None) -> tuple[RunClock, list[str]]:
+    """:func:`run_clock` and the :func:`currency_vocabulary` up to its cutoff, from one pass."""
+    found = as_of(txn, cutoff).groupBy("currency_type").agg(F.max("txn_date").alias("last"), F.min("txn_date").alias("first"), F.count("*").alias("n")).collect()
+    last, first = ([day for r in found if (day := r[which]) is not None] for which in ("last", "first"))
+    if cutoff is None and not last:
+        raise ValueError("the ledger has no rows")
+    clock = _clock(max(last) if cutoff is None else int(cutoff), min(first, default=None), sum(r["n"] for r in found))
+    return clock, sorted(r["currency_type"] for r in found if r["currency_type"] is not None and r["last"] is not None)
 
 
 def cutoff_bounds(txn: DataFrame, cutoff: int | None = None) -> DataFrame:

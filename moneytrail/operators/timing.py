@@ -89,7 +89,7 @@ def day_edges(seconds: DataFrame) -> DataFrame:
     )
 
 
-def gap_profile(legs: DataFrame, span_seconds: int, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+def gap_profile(legs: DataFrame, span_seconds: int, config: FeatureConfig = DEFAULT_CONFIG, gaps: bool = True) -> DataFrame:
     """Per account: gap statistics by side and overall, bursts, median gap, forwarding
     pairs and pass-through days; an account with a single leg on a side gets the span
     ``span_seconds`` as its mean and minimum gap.
@@ -97,6 +97,9 @@ def gap_profile(legs: DataFrame, span_seconds: int, config: FeatureConfig = DEFA
     Gap means and sample deviations combine the positive gaps (one per distinct second)
     with the zero gaps of same-second legs by the exact pairwise merge of moments, so no
     per-leg row is materialised and nothing is summed as squares.
+
+    Without ``gaps`` only the columns on forwarding and pass-through days are right; they need
+    the days alone, so the seconds aren't read a second time.
     """
     sec = within_day(second_grain(legs))
     days = day_edges(sec)
@@ -164,7 +167,7 @@ def gap_profile(legs: DataFrame, span_seconds: int, config: FeatureConfig = DEFA
             )
         ),
     )
-    rows = inside.unionByName(crossing)
+    rows = inside.unionByName(crossing) if gaps else crossing
 
     aggs = []
     for s in ("any", "out", "in"):
@@ -244,9 +247,10 @@ def event_gaps(legs: DataFrame) -> DataFrame:
     get 0; the previous second is looked up within the day and, for a day's first
     second, from the account's previous active day. Legs of one second are regenerated
     from their count in chunks of at most ``LEG_CHUNK``, so a second holding millions of
-    scheduled transfers never becomes one huge array.
+    scheduled transfers never becomes one huge array. Legs without a day are left out.
     """
-    sec = within_day(second_grain(legs))
+    # The join below would filter one of its sides only, and the ledger be read for each.
+    sec = within_day(second_grain(legs.filter(F.col("txn_date").isNotNull())))
     days = day_edges(sec).select("acct", "txn_date", "prev_day_any", "prev_day_out", "prev_day_in")
     joined = sec.join(days, ["acct", "txn_date"], "inner")
     ts = F.col(TS)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from moneytrail.config import DEFAULT_CONFIG, FeatureConfig
 from moneytrail.operators.account import PROFILE_GROUPS, account_features
 from moneytrail.operators.labels import alerts_in_horizon, label_accounts
-from moneytrail.operators.prepare import currency_vocabulary, prepare_transfers, run_clock
+from moneytrail.operators.prepare import clock_and_currencies, prepare_transfers, run_clock
 from moneytrail.sources.workspace import new_run_folder
 
 c = F.col
@@ -73,6 +73,6 @@ def profile_feature_report(raw: DataFrame, alerts: DataFrame, cutoff: int | None
     """
     txn = prepare_transfers(raw, config)
     t = run_clock(txn).t - config.label_horizon_days if cutoff is None else cutoff
-    codes, groups = currency_vocabulary(raw, t), [name for name, *_ in PROFILE_GROUPS]
-    now, earlier = (account_features(txn, groups, run_clock(txn, day), codes, config) for day in (t, t - config.label_horizon_days))
+    groups = [name for name, *_ in PROFILE_GROUPS]
+    now, earlier = (account_features(txn, groups, *clock_and_currencies(txn, day), config) for day in (t, t - config.label_horizon_days))
     return rank_features(label_accounts(now, alerts_in_horizon(alerts, t, config.label_horizon_days)), earlier)

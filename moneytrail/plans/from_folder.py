@@ -41,10 +41,8 @@ def _prepared(spark: SparkSession, folder: str) -> DataFrame:
 
 def _account_group(name: str):
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        raw = transfers(spark, folder)
-        txn = P.prepare_transfers(raw)
-        clock = P.run_clock(txn)
-        currencies = P.currency_vocabulary(raw, clock.t) if name == "currency_profile" else None
+        txn = _prepared(spark, folder)
+        clock, currencies = P.clock_and_currencies(txn) if name == "currency_profile" else (P.run_clock(txn), None)
         return A.account_features(txn, [name], clock, currencies)
 
     run.__name__ = name
