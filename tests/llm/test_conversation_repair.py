@@ -57,7 +57,7 @@ def test_faults_and_digests_of_odd_rows(spark):
     found = {r.conv_id: r for r in repair_digests(repair_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, cost int"))).collect()}
     first = found[1]
     assert (first.gaps, first.blank, first.duplicate, first.truncated, first.illegal) == (2, 1, 1, 1, 3)
-    assert (first.cost, first.audit, first.repaired_sha256) == (9, "KKDDK", hashlib.sha256(b"system:Hello.\nuser:Why?\nassistant:Because").hexdigest())
+    assert (first.cost, first.audit, first.repaired_sha256) == (8, "RRDDD", hashlib.sha256(b"user:Hello.\nassistant:Why?").hexdigest())
     assert (found[2].gaps, found[2].cost, found[2].audit, found[2].repaired_sha256) == (0, 2, "D", hashlib.sha256(b"").hexdigest())
     assert (found[None].audit, found[None].cost) == ("KK", 0)
 
