@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moneytrail.llm.grouped import whole_groups
 from moneytrail.llm.shingles import mix
 from moneytrail.sources.workspace import new_run_folder
 
@@ -34,9 +35,11 @@ UNKNOWN = "und"
 
 #: Bits of the table of frequent keys: 16 MB.
 SLOT_BITS = 27
-#: Bytes of text, and keys to count, that a task handles at once.
+#: Counts are added up in 2 ** BUCKET_BITS buckets. A key is known there by the ITEM_BITS that follow.
+BUCKET_BITS, ITEM_BITS = 14, 32
+#: Bytes of text, and phrases to count, that a task handles at once.
 TEXT_BYTES = 8_000_000
-KEYS = 2_000_000
+PHRASES = 2_000_000
 
 _LETTER, _SPACE, _BORDER = 0, 1, 2
 _KIND = np.full(256, _LETTER, np.uint8)
@@ -115,32 +118,62 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[Occurrences]:
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[Occurrences]:
     """Phrases a word longer than those of a stored relation."""
     for batch in batches:
-        places, keys = batch["places"], batch["phrases"].flatten()
-        text = np.repeat(np.arange(len(batch), dtype=np.int32), places.value_lengths().to_numpy())
-        yield Occurrences(text, places.flatten().to_numpy(), keys.to_numpy().view(np.uint64)).longer()[0]
+        steps, keys = batch["steps"], batch["phrases"].flatten()
+        text = np.repeat(np.arange(len(batch), dtype=np.int32), steps.value_lengths().to_numpy())
+        yield Occurrences(text, np.cumsum(steps.flatten().to_numpy()), keys.to_numpy().view(np.uint64)).longer()[0]
 
 
 Read = Callable[[Iterator[pa.RecordBatch]], Iterator[Occurrences]]
 
 
-def _counts(source: DataFrame, read: Read) -> DataFrame:
-    """How often each key is found; a task adds up its own before they are shuffled."""
+def _tally(source: DataFrame, items: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Table]], kind: str, least: int) -> DataFrame:
+    """Adds up tables of ``bucket``, ``item`` and ``n``, and returns items found ``least`` times or more.
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[np.ndarray] = []
-        for found in read(batches):
-            waiting.append(found.key)
-            if sum(map(len, waiting)) >= KEYS:
-                yield total(waiting)
+    A task adds up its own items and sends each bucket one list of them, so a common item
+    costs no more than a rare one, and billions of counts don't travel as single rows.
+    """
+
+    def total(tables: list[pa.Table], least: int = 1) -> pa.Table:
+        found = pa.concat_tables(tables).group_by(["bucket", "item"], use_threads=False).aggregate([("n", "sum")]).rename_columns(["bucket", "item", "n"])
+        return found.filter(pc.greater_equal(found["n"], least)).sort_by("bucket").combine_chunks()
+
+    def listed(tables: list[pa.Table]) -> pa.RecordBatch:
+        found = total(tables)
+        buckets = found["bucket"].to_numpy()
+        first = np.flatnonzero(np.diff(buckets, prepend=-1))
+        offsets = pa.array(np.append(first, len(found)), pa.int32())
+        lists = [pa.ListArray.from_arrays(offsets, pa.concat_arrays(found[c].chunks) if len(found) else pa.array([], found[c].type)) for c in ("item", "n")]
+        return pa.RecordBatch.from_arrays([pa.array(buckets[first], pa.int32()), *lists], ["bucket", "items", "counts"])
+
+    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.Table] = []
+        for table in items(batches):
+            waiting.append(table)
+            if sum(map(len, waiting)) >= PHRASES:
+                yield listed(waiting)
                 waiting = []
         if waiting:
-            yield total(waiting)
+            yield listed(waiting)
+
+    def received(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, _ in whole_groups(batches, "bucket"):
+            lists = table["items"].combine_chunks()
+            buckets = np.repeat(table["bucket"].to_numpy(), pc.list_value_length(lists).to_numpy())
+            each = pa.table({"bucket": buckets, "item": pc.list_flatten(lists), "n": pc.list_flatten(table["counts"].combine_chunks())})
+            yield from total([each], least).to_batches()
+
+    lists = source.mapInArrow(sent, f"bucket int, items array<{kind}>, counts array<long>")
+    return lists.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(received, f"bucket int, item {kind}, n long")
 
-    def total(waiting: list[np.ndarray]) -> pa.RecordBatch:
-        keys, n = np.unique(np.concatenate(waiting), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["phrase", "n"])
 
-    return source.mapInArrow(counted, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+def _frequent_keys(source: DataFrame, read: Read, least: int) -> DataFrame:
+    def items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for found in read(batches):
+            bucket = (found.key >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+            item = (found.key >> np.uint64(64 - BUCKET_BITS - ITEM_BITS)).astype(np.uint32).view(np.int32)
+            yield pa.table({"bucket": bucket, "item": item, "n": np.ones(len(item), np.int64)})
+
+    return _tally(source, items, "int", least)
 
 
 def _is_in(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -148,11 +181,12 @@ def _is_in(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _add_frequent(table: np.ndarray, counts: DataFrame, least: int) -> bool:
-    """Set the bits of frequent keys; at most one number per 64 slots reaches the driver."""
-    slot = F.shiftrightunsigned("phrase", 64 - SLOT_BITS)
-    bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
-    found = counts.where(F.col("n") >= least).select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+def _add_to(table: np.ndarray, keys: DataFrame) -> bool:
+    """Set the bits of some keys; at most one number per 64 slots reaches the driver."""
+    rest = SLOT_BITS - BUCKET_BITS
+    slot = F.shiftleft("bucket", rest) + F.shiftrightunsigned("item", ITEM_BITS - rest)
+    bit = F.expr("shiftleft(1L, slot % 64)")
+    found = keys.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     table[found["word"].to_numpy()] |= found["bits"].to_numpy().view(np.uint64)
     return len(found) > 0
 
@@ -171,7 +205,7 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     table = np.zeros(1 << (SLOT_BITS - 6), np.uint64)
     source, read = texts, _words
     for length in range(1, longest + 1):
-        if not _add_frequent(table, _counts(source, read), least) or length == longest:
+        if not _add_to(table, _frequent_keys(source, read, least)) or length == longest:
             break
         _write_frequent(source, read, spark.sparkContext.broadcast(table.copy()), f"{folder}/{length}")
         source, read = spark.read.parquet(f"{folder}/{length}"), _merged
@@ -179,40 +213,52 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
 
 
 def _write_frequent(source: DataFrame, read: Read, frequent, path: str) -> None:
-    """Store the occurrences of frequent phrases, a row per text that has any."""
+    """Store the occurrences of frequent phrases in order, a row per text that has any.
+
+    ``steps`` holds the distance of each from the one before, ``phrases`` their keys.
+    """
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in read(batches):
             found = found.at(_is_in(frequent.value, found.key))
             first = np.flatnonzero(np.diff(found.text, prepend=-1))
             offsets = pa.array(np.append(first, len(found.text)), pa.int32())
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(values)) for values in (found.place, found.key.view(np.int64))]
-            yield pa.RecordBatch.from_arrays(lists, ["places", "phrases"])
+            steps = np.diff(found.place, prepend=0).astype(np.int32)
+            steps[first] = 0
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(values)) for values in (steps, found.key.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(lists, ["steps", "phrases"])
 
-    source.mapInArrow(kept, "places array<int>, phrases array<long>").write.parquet(path)
+    source.mapInArrow(kept, "steps array<int>, phrases array<long>").write.parquet(path)
 
 
 def _counted_by_words(texts: DataFrame, frequent, longest: int, least: int) -> DataFrame:
-    def grouped(languages: pa.Array, phrases: pa.Array, length: int) -> pa.RecordBatch:
-        found = pa.table({"lang": languages, "phrase": phrases}).group_by(["lang", "phrase"], use_threads=False).aggregate([([], "count_all")]).combine_chunks()
-        columns = [found["lang"].cast(pa.string()), found["phrase"].cast(pa.string()), pa.array(np.full(len(found), length, np.int32)), found["count_all"]]
-        return pa.RecordBatch.from_arrays([c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in columns], ["lang", "phrase", "words", "n"])
+    """Exact counts of the phrases whose keys are frequent."""
+
+    def grouped(languages: pa.Array, phrases: pa.Array) -> pa.Table:
+        # No phrase has a line break, so one can end it.
+        found = pa.table({"item": pc.binary_join_element_wise(phrases, languages.cast(phrases.type), pa.scalar("\n", phrases.type))})
+        found = found.group_by("item", use_threads=False).aggregate([([], "count_all")]).combine_chunks()
+        bucket = _hashes(found["item"].combine_chunks()) >> np.uint64(64 - BUCKET_BITS)
+        return pa.table({"bucket": bucket.astype(np.int32), "item": found["item"].cast(pa.string()), "n": found["count_all"]})
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for part, languages in _parts(batches):
             found, words = read_words(part, languages)
-            yield grouped(languages.take(pa.array(found.text)), pa.repeat("", len(words)), 0)
+            yield grouped(languages.take(pa.array(found.text)), pa.repeat(pa.scalar("", words.type), len(words)))
             first = np.arange(len(words))
             for length in range(1, longest + 1):
                 known = _is_in(frequent.value, found.key)
                 found, first = found.at(known), first[known]
                 parts = [words.take(pa.array(first + i)) for i in range(length)]
-                yield grouped(languages.take(pa.array(found.text)), pc.binary_join_element_wise(*parts, pa.scalar(" ", words.type)), length)
+                yield grouped(languages.take(pa.array(found.text)), pc.binary_join_element_wise(*parts, pa.scalar(" ", words.type)))
                 found, rows = found.longer()
                 first = first[rows]
 
-    rows = texts.mapInArrow(counted, "lang string, phrase string, words int, n long")
-    return rows.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
+    phrase = F.call_function("substring_index", "item", F.lit("\n"), F.lit(1))
+    found = _tally(texts, items, "string", 1).select(phrase.alias("phrase"), "item", "n")
+    length = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    found = found.select(F.expr("substring(item, length(phrase) + 2)").alias("lang"), "phrase", length.alias("words"), "n")
+    return found.where((F.col("n") >= least) | (F.col("words") == 0))
 
 
 def _first_words(phrase: str, n: Column) -> Column:
