@@ -38,8 +38,8 @@ SLOT_BITS = 27
 #: Counts are added up in 2 ** BUCKET_BITS buckets. A key is known there by the ITEM_BITS that follow.
 BUCKET_BITS, ITEM_BITS = 14, 32
 #: Bytes of text, and phrases to count, that a task handles at once.
-TEXT_BYTES = 8_000_000
-PHRASES = 2_000_000
+TEXT_BYTES = 4_000_000
+PHRASES = 1_000_000
 
 _LETTER, _SPACE, _BORDER = 0, 1, 2
 _KIND = np.full(256, _LETTER, np.uint8)
