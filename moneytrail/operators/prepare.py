@@ -31,11 +31,11 @@ PREPARED_COLUMNS = (
 )
 
 
-def prepare_transfers(raw: DataFrame, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+def prepare_transfers(raw: DataFrame, config: FeatureConfig = DEFAULT_CONFIG, extra: tuple[str, ...] = ()) -> DataFrame:
     """Encode the self flag and channel, convert to TWD and put day and time on one clock.
 
     One row per input row, repeats kept. Unknown or null currencies keep the row with a
-    null ``txn_amt_twd``.
+    null ``txn_amt_twd``. ``extra`` names further columns to keep as they are.
     """
     seconds, hour = S.time_parts("txn_time")
     return raw.select(
@@ -49,6 +49,7 @@ def prepare_transfers(raw: DataFrame, config: FeatureConfig = DEFAULT_CONFIG) ->
         F.col("currency_type"),
         S.encode_channel("channel_type").alias("channel_type"),
         S.event_clock("txn_date", seconds).alias("txn_timestamp"),
+        *extra,
     )
 
 

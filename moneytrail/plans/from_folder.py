@@ -355,3 +355,27 @@ def profile_feature_report(spark: SparkSession, folder: str) -> DataFrame:
     from moneytrail.plans.feature_report import profile_feature_report as run
 
     return run(transfers(spark, folder), alerts(spark, folder))
+
+
+def funds_holding_time(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of its received money each account sends on, and how long it holds it."""
+    from moneytrail.operators.holding import funds_holding_time as run
+
+    return run(_prepared(spark, folder))
+
+
+def alert_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly transfers tie each account to those alerted up to the last ledger day."""
+    from moneytrail.operators.exposure import alert_exposure as run
+
+    txn = _prepared(spark, folder)
+    return run(txn, alerts(spark, folder).filter(f"event_date <= {P.run_clock(txn).t}"))
+
+
+def alerted_account_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the statements of all alerted accounts into a new run folder; its rows."""
+    from moneytrail.operators.casework import write_statements
+    from moneytrail.sources.workspace import new_run_folder
+
+    txn = P.prepare_transfers(transfers(spark, folder), extra=("txn_amt",))
+    return write_statements(txn, alerts(spark, folder), new_run_folder(spark, "statements"))

@@ -7,7 +7,8 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
-from moneytrail.operators.prepare import PREPARED_COLUMNS
+from moneytrail.operators.casework import write_statements
+from moneytrail.operators.prepare import PREPARED_COLUMNS, prepare_transfers
 from moneytrail.plans import from_folder as Q
 from moneytrail.plans import ingest, jobs
 from moneytrail.plans.model import model_frame, score_accounts, train_risk_model
@@ -149,3 +150,12 @@ def test_time_windows_are_split_by_day(spark, sf001):
         assert cols[0] == "acct"
         if "txn_timestamp" in cols:
             assert "txn_date" in cols[:-1], spec
+
+
+def test_statements_keep_accounts_together_in_time_order(spark, odd, scratch):
+    txn = prepare_transfers(Q.transfers(spark, odd), extra=("txn_amt",))
+    write_statements(txn, Q.alerts(spark, odd), scratch)
+    rows = []
+    for part in sorted(glob.glob(f"{scratch}/statements/part-*")):
+        rows += [tuple(r) for r in spark.read.parquet(part).select("acct", "txn_timestamp").collect()]
+    assert len(rows) > 100 and rows == sorted(rows)

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from moneytrail.operators.account import account_features
 from moneytrail.operators.prepare import prepare_transfers, run_clock
+from moneytrail.plans import from_folder
+from moneytrail.plans.sql_statements import oracle_queries
 from moneytrail.sources.ledger import REQUIRED_TRANSFER_COLUMNS, TRANSFER_COLUMNS, select_by_name
+from moneytrail.streaming.alert_screening import run_alert_screening_stream
 from moneytrail.streaming.ledger_stream import current_flow_totals, start_account_flow_totals_stream
 from tests.frames import assert_same_rows
+from tests.test_sql_agreement import duck
 
 SCHEMA = (
     "from_acct string, to_acct string, is_self_txn string, txn_amt double, txn_date int, "
@@ -45,3 +49,18 @@ def test_running_stream_picks_up_new_files(spark, scratch):
     txn = prepare_transfers(raw)
     expected = account_features(txn, ["account_flow_totals"], run_clock(txn))
     assert_same_rows(got.toPandas(), expected.toPandas())
+
+
+def test_screening_finds_each_hit_once_across_restarts(spark, odd, scratch):
+    landing, state = f"{scratch}/landing", f"{scratch}/state"
+    alerts = from_folder.alerts(spark, odd)
+    for part in from_folder.transfers(spark, odd).randomSplit([0.6, 0.4], 1):
+        part.coalesce(2).write.mode("append").parquet(landing)
+        found = run_alert_screening_stream(spark, landing, alerts, state, files_per_batch=1)
+    assert_same_rows(found.toPandas(), duck(odd, oracle_queries()["streaming_alert_screening"]))
+
+
+def test_no_hits_leave_an_empty_table(spark, scratch):
+    land(spark, FIRST, f"{scratch}/landing")
+    nobody = spark.createDataFrame([], "acct string, event_date int")
+    assert run_alert_screening_stream(spark, f"{scratch}/landing", nobody, f"{scratch}/state").count() == 0
