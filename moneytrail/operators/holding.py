@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moneytrail.config import SECONDS_PER_DAY
+from moneytrail.sources.workspace import new_run_folder
 
 c = F.col
 
@@ -38,13 +39,12 @@ def _flows(txn: DataFrame) -> DataFrame:
     return each.groupBy("acct", "txn_date", "second").agg(*[F.sum(x).alias(x) for x in ("received", "sent", "aged")])
 
 
-def funds_holding_time(txn: DataFrame) -> DataFrame:
-    """Per account of the prepared transfers: money received, forwarded, forwarded within 24 hours,
-    and the hours that forwarded money was held, averaged by amount.
+def _on_the_line(txn: DataFrame) -> DataFrame:
+    """Places on the account's line of received money, for each account and second.
 
-    A send uses money received at earlier seconds; what it takes beyond that isn't forwarded.
-    Amounts that are null, negative or not finite move nothing. The average is null where
-    nothing was forwarded.
+    What is ``received`` lies from ``received_from`` on, sends of the second use up the line from
+    ``used_before`` to ``used``, money received a day ago or earlier ends at ``aged``, and
+    all sends together get to ``all_used``.
     """
     zero = F.lit(0).cast("decimal(38, 6)")
     in_day = Window.partitionBy("acct", "txn_date").orderBy("second")
@@ -79,14 +79,27 @@ def funds_holding_time(txn: DataFrame) -> DataFrame:
     rows = seconds.join(days, ["acct", "txn_date"])
     used = c("past_sent") + c("sent_so_far") - unfunded("most_ahead")
     used_before = c("past_sent") + c("sent_so_far") - c("sent") - unfunded("most_ahead_before")
-    left = c("all_used") - c("past_received") - c("received_before")
-    moved = rows.select(
+    received_from = c("past_received") + c("received_before")
+    aged = c("past_aged") + c("aged_so_far")
+    return rows.select("acct", "txn_date", "second", "received", received_from.alias("received_from"), used_before.alias("used_before"), used.alias("used"), aged.alias("aged"), "all_used")
+
+
+def funds_holding_time(txn: DataFrame) -> DataFrame:
+    """Per account of the prepared transfers: money received, forwarded, forwarded within 24 hours,
+    and the hours that forwarded money was held, averaged by amount.
+
+    A send uses money received at earlier seconds; what it takes beyond that isn't forwarded.
+    Amounts that are null, negative or not finite move nothing. The average is null where
+    nothing was forwarded.
+    """
+    none = F.lit(0).cast("decimal(38, 6)")
+    moved = _on_the_line(txn).select(
         "acct",
         "second",
         "received",
-        (used - used_before).alias("forwarded"),
-        F.greatest(used - F.greatest(used_before, c("past_aged") + c("aged_so_far")), zero).alias("soon"),
-        F.greatest(F.least(c("received"), left), zero).alias("passed_on"),
+        (c("used") - c("used_before")).alias("forwarded"),
+        F.greatest(c("used") - F.greatest("used_before", "aged"), none).alias("soon"),
+        F.greatest(F.least(c("received"), c("all_used") - c("received_from")), none).alias("passed_on"),
     )
     waited = F.sum(c("second") * (c("forwarded") - c("passed_on")).cast("double"))
     totals = moved.groupBy("acct").agg(*[F.sum(x).cast("double").alias(x) for x in ("received", "forwarded", "soon")], waited.alias("waited"))
@@ -101,3 +114,52 @@ def funds_holding_time(txn: DataFrame) -> DataFrame:
         twd("soon").alias("forwarded_24h_twd"),
         F.when(c("forwarded") >= LEAST_TWD, c("waited") / c("forwarded") / 3600).alias("avg_holding_hours"),
     )
+
+
+def _overlay(receipts: DataFrame, sends: DataFrame, keys: list[str]) -> DataFrame:
+    """Stretches of the line that one receipt and one send share: ``keys``, ``receipt``, ``send``, ``start`` and ``end``.
+
+    Both sides hold ``start``, ``end`` and ``at``, and cover the same stretch of each key's line
+    without gaps. A stretch begins wherever either side has a new row.
+    """
+    row = F.struct("start", "end", "at")
+    nothing = F.lit(None).cast("struct<start: decimal(38, 6), end: decimal(38, 6), at: long>")
+    borders = receipts.select(*keys, "start", row.alias("receipt"), nothing.alias("send")).unionByName(sends.select(*keys, "start", nothing.alias("receipt"), row.alias("send")))
+    so_far = Window.partitionBy(*keys).orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
+    shared = borders.select(*keys, "start", *[F.last(side, ignorenulls=True).over(so_far).alias(side) for side in ("receipt", "send")])
+    return shared.where("receipt is not null and send is not null").withColumn("end", F.least("receipt.end", "send.end")).where("end > start")
+
+
+def matched_funds(txn: DataFrame) -> DataFrame:
+    """Which received money each send passed on: ``acct``, ``receive_time``, ``send_time``, ``amount_twd``, ``held_hours``.
+
+    One row for each receiving and sending second that share money, by the rules of
+    :func:`funds_holding_time`. There are never more rows than seconds with a receipt or a send,
+    where pairing every receipt with every later send grows with the square of an account's
+    transfers. Whole days are matched first and their seconds then, so no task sees all of an account.
+    """
+    spark = txn.sparkSession
+    folder = new_run_folder(spark, "funds")
+    _on_the_line(txn).write.parquet(folder)
+    line = spark.read.parquet(folder)
+
+    def side(start: str, end: Column) -> DataFrame:
+        wide = {"start": c(start), "end": F.least(end, c("all_used"))}
+        return line.select("acct", "txn_date", c("second").alias("at"), *[value.cast("decimal(38, 6)").alias(name) for name, value in wide.items()]).where("end > start")
+
+    receipts, sends = side("received_from", c("received_from") + c("received")), side("used_before", c("used"))
+
+    def days(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("acct", c("txn_date").cast("long").alias("at")).agg(F.min("start").alias("start"), F.max("end").alias("end"))
+
+    pairs = _overlay(days(receipts), days(sends), ["acct"]).select("acct", c("receipt.at").alias("receive_day"), c("send.at").alias("send_day"), c("start").alias("first"), c("end").alias("last"))
+
+    def within(rows: DataFrame, day: str) -> DataFrame:
+        """Rows of each pair of days, cut to the stretch that the two days share."""
+        joined = rows.join(pairs.withColumn("txn_date", c(day).cast("int")), ["acct", "txn_date"]).where("start < last and end > first")
+        return joined.select("acct", "receive_day", "send_day", "at", F.greatest("start", "first").alias("start"), F.least("end", "last").alias("end"))
+
+    found = _overlay(within(receipts, "receive_day"), within(sends, "send_day"), ["acct", "receive_day", "send_day"])
+    received, sent = c("receipt.at"), c("send.at")
+    per_second = found.groupBy("acct", received.alias("receive_time"), sent.alias("send_time")).agg(F.sum(c("end") - c("start")).cast("double").alias("amount_twd"))
+    return per_second.withColumn("held_hours", (c("send_time") - c("receive_time")) / 3600)

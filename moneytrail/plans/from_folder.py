@@ -364,6 +364,13 @@ def funds_holding_time(spark: SparkSession, folder: str) -> DataFrame:
     return run(_prepared(spark, folder))
 
 
+def matched_funds(spark: SparkSession, folder: str) -> DataFrame:
+    """Which received money each send passed on, first in, first out."""
+    from moneytrail.operators.holding import matched_funds as run
+
+    return run(_prepared(spark, folder))
+
+
 def alert_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly transfers tie each account to those alerted up to the last ledger day."""
     from moneytrail.operators.exposure import alert_exposure as run

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import math
 import random
-from collections import deque
+from collections import defaultdict, deque
 
 import numpy as np
 import pytest
 
 from moneytrail.operators import exposure
 from moneytrail.operators.exposure import alert_exposure
-from moneytrail.operators.holding import funds_holding_time
+from moneytrail.operators.holding import funds_holding_time, matched_funds
 
 SCHEMA = "from_acct string, to_acct string, txn_amt_twd double, txn_date int, txn_timestamp long"
 
@@ -27,25 +27,31 @@ def ledger(seed: int, accounts: str = "abcdef"):
     return rows + rows[:10]
 
 
-def held(rows, acct):
-    """First in, first out, one receipt at a time, in tenths so that sums are exact."""
+def matches(rows, acct):
+    """Tenths received, and those by receiving and sending second: first in, first out, one receipt at a time."""
     events = []
     for sender, recipient, amount, _, second in rows:
         tenths = round(amount * 10) if amount is not None and 0 <= amount < math.inf else 0
         events += [(second, side, tenths) for side, who in enumerate((sender, recipient)) if who == acct]
-    waiting, received, sent, soon, hours = deque(), 0, 0, 0, 0
+    waiting, received, found = deque(), 0, defaultdict(int)
     for second, is_receipt, amount in sorted(events):
         if is_receipt:
             received += amount
             waiting.append([second, amount])
         while not is_receipt and amount and waiting and waiting[0][0] < second:
             moved = min(amount, waiting[0][1])
-            since = second - waiting[0][0]
-            sent, soon, hours = sent + moved, soon + moved * (since < 86_400), hours + moved * since / 3600
+            found[waiting[0][0], second] += moved
             amount, waiting[0][1] = amount - moved, waiting[0][1] - moved
             if not waiting[0][1]:
                 waiting.popleft()
-    return received / 10, sent / 10, soon / 10, hours / sent if sent else None
+    return received, {times: moved for times, moved in found.items() if moved}
+
+
+def held(rows, acct):
+    received, found = matches(rows, acct)
+    sent = sum(found.values())
+    soon = sum(moved for (a, b), moved in found.items() if b - a < 86_400)
+    return received / 10, sent / 10, soon / 10, sum(moved * (b - a) for (a, b), moved in found.items()) / sent / 3600 if sent else None
 
 
 @pytest.mark.parametrize("seed", range(4))
@@ -58,8 +64,19 @@ def test_money_leaves_in_the_order_it_came(spark, seed):
             assert value == wanted or value == pytest.approx(wanted, rel=1e-9), acct
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_every_send_knows_where_its_money_came_from(spark, seed):
+    rows = ledger(seed)
+    found = matched_funds(spark.createDataFrame(rows, SCHEMA)).collect()
+    wanted = {(acct, *times): moved / 10 for acct in "abcdef" for times, moved in matches(rows, acct)[1].items()}
+    assert len(found) == len(wanted) > 50
+    assert {tuple(r)[:3]: r.amount_twd for r in found} == pytest.approx(wanted, rel=1e-12)
+    assert all(r.held_hours == (r.send_time - r.receive_time) / 3600 for r in found)
+
+
 def test_an_empty_ledger_holds_nothing(spark):
-    assert funds_holding_time(spark.createDataFrame([], SCHEMA)).count() == 0
+    nothing = spark.createDataFrame([], SCHEMA)
+    assert funds_holding_time(nothing).count() == matched_funds(nothing).count() == 0
 
 
 def exact(rows, alerted):
