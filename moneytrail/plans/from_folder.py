@@ -371,6 +371,13 @@ def matched_funds(spark: SparkSession, folder: str) -> DataFrame:
     return run(_prepared(spark, folder))
 
 
+def activity_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The most that each account received and sent within any 24 hours."""
+    from moneytrail.operators.peaks import activity_peaks as run
+
+    return run(_prepared(spark, folder))
+
+
 def alert_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly transfers tie each account to those alerted up to the last ledger day."""
     from moneytrail.operators.exposure import alert_exposure as run
