@@ -26,6 +26,8 @@ PASSED_ON = 0.85
 TOLERANCE = 1e-4
 #: Links of one account that a task handles at most.
 LINKS_PER_PART = 50_000
+#: Busy accounts are broadcast up to this number, about 10 MB.
+MOST_BROADCAST = 100_000
 
 
 def transfer_links(txn: DataFrame) -> DataFrame:
@@ -62,6 +64,8 @@ def alert_exposure(txn: DataFrame, alerts: DataFrame, passed_on: float = PASSED_
     start.write.parquet(f"{folder}/0")
 
     busy = spark.read.parquet(f"{folder}/0").where("parts > 1").select(c("acct").alias("peer"), "parts")
+    if busy.count() <= MOST_BROADCAST:  # their links needn't meet in one task then
+        busy = F.broadcast(busy)
     part = F.pmod(F.hash("acct"), F.coalesce("parts", F.lit(1)))
     dealt = links.join(busy, "peer", "left").select("acct", "peer", "n", part.alias("part"))
     dealt = dealt.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "peer", "part").persist()

@@ -92,9 +92,10 @@ def exact(rows, alerted):
     return dict(zip(ids, np.linalg.solve(np.eye(len(ids)) - passed, 0.15 * source / max(source.sum(), 1)), strict=True))
 
 
-@pytest.mark.parametrize("links_per_part", [50_000, 1])
-def test_exposure_is_the_balance(spark, monkeypatch, links_per_part):
+@pytest.mark.parametrize(("links_per_part", "most_broadcast"), [(50_000, 100_000), (1, 0)])
+def test_exposure_is_the_balance(spark, monkeypatch, links_per_part, most_broadcast):
     monkeypatch.setattr(exposure, "LINKS_PER_PART", links_per_part)
+    monkeypatch.setattr(exposure, "MOST_BROADCAST", most_broadcast)
     chain = [(f"c{i}", f"c{i + 1}", 1.0, 1, 86_400) for i in range(25)]
     apart = [("x", "y", 1.0, 1, 86_400), ("lone", "lone", 1.0, 1, 86_400)]
     rows = ledger(1) + chain + apart + [("a", "c0", 1.0, 1, 86_400)]
