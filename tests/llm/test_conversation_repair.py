@@ -50,10 +50,9 @@ def test_a_long_conversation_keeps_to_its_band():
 
 
 def test_faults_and_digests_of_odd_rows(spark):
-    rows = [
-        (1, None, "system", "Hello.", 0), (1, 3, "user", "Why?", 0), (1, 3, "user", "Why?", 0), (1, 7, "assistant", "Because", 0), (1, 5, None, None, 0),
-        (2, None, "user", "Hi.", 0), (None, 1, "assistant", "a.", 0), (None, 0, "user", "u.", 0),
-    ]
+    # Made up: a repeated row, a cut one, nulls in every column, and a column that clashes with the result.
+    rows = [(1, None, "system", "Hello.", 0), (1, 3, "user", "Why?", 0), (1, 3, "user", "Why?", 0), (1, 7, "assistant", "Because", 0), (1, 5, None, None, 0)]
+    rows += [(2, None, "user", "Hi.", 0), (None, 1, "assistant", "a.", 0), (None, 0, "user", "u.", 0)]
     found = {r.conv_id: r for r in repair_digests(repair_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, cost int"))).collect()}
     first = found[1]
     assert (first.gaps, first.blank, first.duplicate, first.truncated, first.illegal) == (2, 1, 1, 1, 3)
