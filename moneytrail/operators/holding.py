@@ -116,6 +116,30 @@ def funds_holding_time(txn: DataFrame) -> DataFrame:
     )
 
 
+def returned_funds(txn: DataFrame) -> DataFrame:
+    """Money that came straight back to the account that had sent it.
+
+    One row for each ``acct`` and ``peer`` where any did: ``sent_twd`` to the peer,
+    ``returned_twd`` of it, ``returned_24h_twd`` within 24 hours, and ``avg_return_hours`` by
+    amount. What an account gives a peer is kept as a purse of its own and leaves it in the order
+    it came, by the rules of :func:`funds_holding_time`. What a peer sends beyond that is its own
+    money, which may in turn come back to the peer. Self-transfers and unknown accounts have no purse.
+    """
+
+    def purse(owner: str, holder: str) -> Column:
+        return F.struct(c(owner).alias("owner"), c(holder).alias("holder"))
+
+    purses = txn.where("from_acct <> to_acct").withColumns({"to_acct": purse("from_acct", "to_acct"), "from_acct": purse("to_acct", "from_acct")})
+    return funds_holding_time(purses).where("forwarded_twd > 0").select(
+        c("acct.owner").alias("acct"),
+        c("acct.holder").alias("peer"),
+        c("received_twd").alias("sent_twd"),
+        c("forwarded_twd").alias("returned_twd"),
+        c("forwarded_24h_twd").alias("returned_24h_twd"),
+        c("avg_holding_hours").alias("avg_return_hours"),
+    )
+
+
 def _overlay(receipts: DataFrame, sends: DataFrame, keys: list[str]) -> DataFrame:
     """Stretches of the line that one receipt and one send share: ``keys``, ``receipt``, ``send``, ``start`` and ``end``.
 

@@ -371,6 +371,20 @@ def matched_funds(spark: SparkSession, folder: str) -> DataFrame:
     return run(_prepared(spark, folder))
 
 
+def returned_funds(spark: SparkSession, folder: str) -> DataFrame:
+    """How much money came straight back to the account that had sent it, and how soon."""
+    from moneytrail.operators.holding import returned_funds as run
+
+    return run(_prepared(spark, folder))
+
+
+def reactivated_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that move money again after 30 silent days, and what they do in the week from then on."""
+    from moneytrail.operators.dormancy import reactivated_accounts as run
+
+    return run(_prepared(spark, folder), alerts(spark, folder))
+
+
 def activity_peaks(spark: SparkSession, folder: str) -> DataFrame:
     """The most that each account received and sent within any 24 hours."""
     from moneytrail.operators.peaks import activity_peaks as run

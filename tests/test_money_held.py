@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 from collections import defaultdict, deque
@@ -11,7 +12,7 @@ import pytest
 
 from moneytrail.operators import exposure
 from moneytrail.operators.exposure import alert_exposure
-from moneytrail.operators.holding import funds_holding_time, matched_funds
+from moneytrail.operators.holding import funds_holding_time, matched_funds, returned_funds
 
 SCHEMA = "from_acct string, to_acct string, txn_amt_twd double, txn_date int, txn_timestamp long"
 
@@ -74,9 +75,23 @@ def test_every_send_knows_where_its_money_came_from(spark, seed):
     assert all(r.held_hours == (r.send_time - r.receive_time) / 3600 for r in found)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_money_comes_back_from_those_who_got_it(spark, seed):
+    rows = ledger(seed, "abc")
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in returned_funds(spark.createDataFrame(rows, SCHEMA)).collect()}
+    wanted = {}
+    for acct, peer in itertools.permutations("abc", 2):
+        between = [("purse", None, *row[2:]) if row[:2] == (peer, acct) else (None, "purse", *row[2:]) for row in rows if row[:2] in ((acct, peer), (peer, acct))]
+        if (values := held(between, "purse"))[1]:
+            wanted[acct, peer] = values
+    assert set(found) == set(wanted) and len(wanted) > 3
+    for pair, values in wanted.items():
+        assert found[pair] == pytest.approx(values, rel=1e-9), pair
+
+
 def test_an_empty_ledger_holds_nothing(spark):
     nothing = spark.createDataFrame([], SCHEMA)
-    assert funds_holding_time(nothing).count() == matched_funds(nothing).count() == 0
+    assert funds_holding_time(nothing).count() == matched_funds(nothing).count() == returned_funds(nothing).count() == 0
 
 
 def exact(rows, alerted):
