@@ -129,7 +129,11 @@ def returned_funds(txn: DataFrame) -> DataFrame:
     def purse(owner: str, holder: str) -> Column:
         return F.struct(c(owner).alias("owner"), c(holder).alias("holder"))
 
-    purses = txn.where("from_acct <> to_acct").withColumns({"to_acct": purse("from_acct", "to_acct"), "from_acct": purse("to_acct", "from_acct")})
+    # Most accounts never get anything back, so only pairs with transfers both ways are followed.
+    pair = {"one": F.least("from_acct", "to_acct"), "other": F.greatest("from_acct", "to_acct")}
+    between = txn.where("from_acct <> to_acct").withColumns(pair)
+    both_ways = between.groupBy(*pair).agg(F.bool_or(c("from_acct") < c("to_acct")).alias("there"), F.bool_or(c("from_acct") > c("to_acct")).alias("back")).where("there and back")
+    purses = between.join(both_ways, list(pair), "left_semi").withColumns({"to_acct": purse("from_acct", "to_acct"), "from_acct": purse("to_acct", "from_acct")})
     return funds_holding_time(purses).where("forwarded_twd > 0").select(
         c("acct.owner").alias("acct"),
         c("acct.holder").alias("peer"),
