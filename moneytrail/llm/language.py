@@ -88,6 +88,21 @@ def _packed_ngrams(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series(found, dtype=object)
 
 
+def _in_turn(rows: DataFrame, most: int) -> DataFrame:
+    """The first ``most`` rows of each language by the hashes of their ids, numbered by ``turn``.
+
+    Of a language with many ids only the lowest hashes are ranked, about twice as many as asked
+    for, so the task that ranks a common language has no more to do in a larger corpus.
+    """
+    order, enough = F.xxhash64("id"), 2 * most + 100
+    # Each listed language has thousands of ids, so the list is short.
+    common = rows.groupBy("lang").agg(F.approx_count_distinct("id").alias("ids")).where(F.col("ids") > enough)
+    share = order.cast("double") / 2.0**64 + 0.5
+    low = rows.join(F.broadcast(common), "lang", "left").where(F.col("ids").isNull() | (share * F.col("ids") <= enough))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(order, "id"))
+    return low.select("id", "lang", turn.alias("turn")).where(F.col("turn") <= most)
+
+
 def train(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", most: int = TRAINING_TEXTS) -> Model | None:
     """Fit on at most ``most`` of the rows for which ``learn`` holds, or None if none will do.
 
@@ -97,9 +112,7 @@ def train(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"), F.col(f"`{lang_col}`").alias("lang"), learn.alias("learn"))
     rows = rows.where("learn and lang is not null and text is not null")
-    order = F.xxhash64("id")
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(order, "id"))
-    sample = rows.select("id", "lang").withColumn("turn", turn).where(F.col("turn") <= most).orderBy("turn", "lang").limit(most)
+    sample = _in_turn(rows.select("id", "lang"), most).orderBy("turn", "lang").limit(most)
     ngrams = F.pandas_udf(_packed_ngrams, "binary")
     found = rows.join(F.broadcast(sample.select("id", "turn")), "id").select("turn", "lang", ngrams("text").alias("present")).orderBy("turn", "lang").limit(most).toPandas()
     if found.empty:

@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from moneytrail.llm.language import PLACES, held_out, mark_ngrams, predict, train
+from moneytrail.llm.language import PLACES, _in_turn, held_out, mark_ngrams, predict, train
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "ten"], "bb": ["sch", "ung", "ter", "mi"], "cc": ["été", "ou", "lo", "ain"]}
 
@@ -45,6 +45,17 @@ def test_nothing_to_learn_from(spark):
     assert docs.select(predict(F.col("text"), None).alias("found")).where("found.lang = 'und'").count() == 2
 
 
+def test_the_sample_holds_the_lowest_hashes_of_each_language(spark):
+    rows = spark.range(9_000).select("id", F.when(F.col("id") % 10 > 0, "common").when(F.col("id") % 20 > 0, "rare").otherwise("rarer").alias("lang"))
+    rows = rows.union(rows.where("id < 500")).union(spark.createDataFrame([(None, "nameless")] * 300, "id long, lang string"))
+    hashed = rows.select("lang", F.xxhash64("id").alias("hash"), "id").collect()
+    for most in (1, 50, 700):
+        found = _in_turn(rows, most).collect()
+        for lang in ("common", "rare", "rarer", "nameless"):
+            wanted = [r.id for r in sorted((r for r in hashed if r.lang == lang), key=lambda r: r.hash)[:most]]
+            assert [r.id for r in sorted((r for r in found if r.lang == lang), key=lambda r: r.turn)] == wanted
+
+
 def test_long_texts_mark_the_same_places_in_pieces(monkeypatch):
     text = "".join(random.Random(1).choices("abcdé ", k=500))
     whole, pieces = np.zeros(PLACES, np.uint8), np.zeros(PLACES, np.uint8)
