@@ -392,6 +392,13 @@ def activity_peaks(spark: SparkSession, folder: str) -> DataFrame:
     return run(_prepared(spark, folder))
 
 
+def split_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that moved a sum that has to be reported within 24 hours, in transfers too small to be."""
+    from moneytrail.operators.splitting import split_payments as run
+
+    return run(_prepared(spark, folder))
+
+
 def alert_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly transfers tie each account to those alerted up to the last ledger day."""
     from moneytrail.operators.exposure import alert_exposure as run
