@@ -45,17 +45,18 @@ def split_payments(txn: DataFrame, limit: float = REPORTED_TWD) -> DataFrame:
         day, second = c("txn_date") + later, c("second") + later * SECONDS_PER_DAY
         return F.struct(day.alias("txn_date"), second.alias("second"), (sign * c("twd")).alias("twd"), F.lit(sign).alias("transfers"))
 
-    changes = small.select(*SIDE, F.inline(F.array(change(0, 1), change(1, -1))))
-    seconds = changes.groupBy(*SIDE, "txn_date", "second").agg(F.sum("twd").alias("twd"), F.sum("transfers").alias("transfers"), F.max("transfers").alias("newest"))
+    changes = small.select(*SIDE, F.inline(F.array(change(0, 1), change(1, -1)))).join(days, [*SIDE, "txn_date"])
+    past = ["past_twd", "past_transfers"]
+    seconds = changes.groupBy(*SIDE, "txn_date", "second", *past).agg(F.sum("twd").alias("twd"), F.sum("transfers").alias("transfers"), F.max("transfers").alias("newest"))
     until_now = Window.partitionBy(*SIDE, "txn_date").orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
     last_day = {name: c(f"past_{name}") + F.sum(name).over(until_now) for name in ("twd", "transfers")}
-    reached = seconds.join(days, [*SIDE, "txn_date"]).withColumns(last_day).where((c("newest") > 0) & (c("twd") >= limit))
+    reached = seconds.withColumns(last_day).where((c("newest") > 0) & (c("twd") >= limit))
     highest = reached.groupBy(*SIDE, "txn_date").agg(F.max(F.struct("twd", (-c("second")).alias("before"), "transfers")).alias("peak"))
     peaks = highest.groupBy(*SIDE).agg(F.count("*").alias("days"), F.max("peak").alias("peak"))
     peaks = peaks.select(*SIDE, "days", c("peak.transfers").alias("peak_transfers"), c("peak.twd").cast("double").alias("peak_twd"), (-c("peak.before")).alias("peak_time"))
 
     last = F.floor(c("peak_time") / SECONDS_PER_DAY).cast("int")
-    both_days = peaks.select(*SIDE, "peak_time", F.explode(F.array(last - 1, last)).alias("txn_date"))
+    both_days = peaks.withColumn("txn_date", F.explode(F.array(last - 1, last)))
     inside = small.join(both_days, [*SIDE, "txn_date"]).where((c("second") <= c("peak_time")) & (c("second") > c("peak_time") - SECONDS_PER_DAY))
-    peers = inside.groupBy(*SIDE, "peer").count().groupBy(*SIDE).agg(F.count("peer").alias("peak_peers"))
-    return peaks.join(peers, SIDE).select(*SIDE, "days", "peak_transfers", "peak_peers", "peak_twd", "peak_time")
+    found = inside.groupBy(*peaks.columns, "peer").agg(F.lit(1)).groupBy(*peaks.columns).agg(F.count("peer").alias("peak_peers"))
+    return found.select(*SIDE, "days", "peak_transfers", "peak_peers", "peak_twd", "peak_time")
