@@ -16,7 +16,10 @@ SCANS = {
     "counterparty_concentration": 2,
     "hour_entropy": 2,
     "basic_account_features": 4,
-    "daily_account_history": 5,
+    "daily_account_history": 2,
+    "daily_activity": 1,
+    "cumulative_network": 1,
+    "cumulative_currency": 1,
     "full_account_profile": 5,
 }
 
