@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from moneytrail.operators.account import account_features
+from moneytrail.operators.casework import screen_transfers
 from moneytrail.operators.prepare import prepare_transfers, run_clock
 from moneytrail.plans import from_folder
 from moneytrail.plans.sql_statements import oracle_queries
@@ -64,3 +65,12 @@ def test_no_hits_leave_an_empty_table(spark, scratch):
     land(spark, FIRST, f"{scratch}/landing")
     nobody = spark.createDataFrame([], "acct string, event_date int")
     assert run_alert_screening_stream(spark, f"{scratch}/landing", nobody, f"{scratch}/state").count() == 0
+
+
+def test_each_alerted_account_is_joined_once(spark):
+    columns = "from_acct string, to_acct string, txn_date int, txn_timestamp long, txn_amt_twd double"
+    txn = spark.createDataFrame([("a", "b", 5, 432_000, 1.0), ("b", "a", 3, 259_200, 2.0)], columns)
+    screened = screen_transfers(txn, spark.createDataFrame([("a", 4), ("a", 9)], "acct string, event_date int"))
+    assert [tuple(r) for r in screened.collect()] == [("a", "b", 432_000, 1.0, 4, None)]
+    # Copies of the list would all be sent to the driver when it is broadcast.
+    assert "Generate" not in screened._jdf.queryExecution().optimizedPlan().toString()
