@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from moneytrail.operators import holding
 from moneytrail.operators.legs import account_numbers, numbers_and_busy, peer_features
 from moneytrail.operators.timing import day_edges, gap_profile, second_grain, within_day
 
@@ -35,3 +36,20 @@ def test_only_busy_accounts_are_parted_into_days(spark):
     for measure in (lambda x: gap_profile(x, 77), lambda x: peer_features(x, 6)):
         expected = sorted(map(str, measure(legs).collect()))
         assert sorted(map(str, measure(ordinary).collect())) == sorted(map(str, measure(busy).collect())) == expected
+
+
+def _few_transfers(spark):
+    day = 86_400
+    rows = [(1, 2, 5.0, 3, 3 * day + 80_000), (2, 1, 4.0, 4, 4 * day + 10), (2, 3, 9.0, 4, 4 * day + 90), (1, 2, 2.5, 5, 5 * day), (3, 2, 1.0, 8, 8 * day + 7), (2, 1, 3.0, 9, 9 * day + 7), (2, None, 1.0, 9, 9 * day + 8)]
+    txn = spark.createDataFrame(rows, "from_acct long, to_acct long, txn_amt_twd double, txn_date int, txn_timestamp long")
+    return txn.withColumns({"txn_hour": F.lit(0), "currency_type": F.lit("TWD")}).coalesce(1)
+
+
+def _same_for_busy_accounts(measure):
+    expected = sorted(map(str, measure([]).collect()))
+    assert expected and sorted(map(str, measure([1, 2]).collect())) == expected
+
+
+def test_held_money_is_the_same_for_busy_accounts(spark):
+    txn = _few_transfers(spark)
+    _same_for_busy_accounts(lambda busy: holding._holding_time(txn, busy))

@@ -21,6 +21,7 @@ SCANS = {
     "cumulative_network": 1,
     "cumulative_currency": 1,
     "full_account_profile": 5,
+    "funds_holding_time": 2,
 }
 
 
