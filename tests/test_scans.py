@@ -22,6 +22,7 @@ SCANS = {
     "cumulative_currency": 1,
     "full_account_profile": 5,
     "funds_holding_time": 2,
+    "activity_peaks": 2,
 }
 
 
