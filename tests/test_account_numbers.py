@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from moneytrail.operators import holding, peaks
+from moneytrail.operators import approx, holding, legs as G, peaks
 from moneytrail.operators.legs import account_numbers, numbers_and_busy, peer_features
 from moneytrail.operators.timing import day_edges, gap_profile, second_grain, within_day
 
@@ -58,3 +58,8 @@ def test_held_money_is_the_same_for_busy_accounts(spark):
 def test_peaks_are_the_same_for_busy_accounts(spark):
     txn = _few_transfers(spark)
     _same_for_busy_accounts(lambda busy: peaks._peaks(txn, busy))
+
+
+def test_approximate_medians_are_the_same_for_busy_accounts(spark):
+    legs = G.account_legs(_few_transfers(spark))
+    _same_for_busy_accounts(lambda busy: approx.approx_gap_median(legs.withColumn("busy", F.col("acct").isin(busy)), 77))

@@ -23,6 +23,7 @@ SCANS = {
     "full_account_profile": 5,
     "funds_holding_time": 2,
     "activity_peaks": 2,
+    "approx_gap_median": 2,
 }
 
 
